@@ -18,7 +18,9 @@ from campus_analytics.operators.summary import FactSet, fact_set, facts
 
 ALL_SETS = ("all", "department", "band", "status", "gender", "company", "skill")
 
-PLACED = F.col("placed") == 1
+
+def _placed():
+    return F.col("placed") == 1
 
 
 def company_key(company="company"):
@@ -40,18 +42,18 @@ def placement_facts(clean: DataFrame, sets=ALL_SETS) -> DataFrame:
         "band": FactSet("band", F.col("cgpa_band")),
         "status": FactSet("status", F.col("placed")),
         "gender": FactSet("gender", F.col("gender_label")),
-        "company": FactSet("company", company_key(), PLACED),
+        "company": FactSet("company", company_key(), _placed()),
         "skill": FactSet("skill", X.split_skills("skills"),
-                         PLACED & F.col("skills").isNotNull(), multi=True),
+                         _placed() & F.col("skills").isNotNull(), multi=True),
     }
-    placed_cgpa = F.when(PLACED, F.col("cgpa"))
+    placed_cgpa = F.when(_placed(), F.col("cgpa"))
     return facts(
         clean,
         [defs[s] for s in sets],
         {
             "n": F.count(F.lit(1)),
             "n_placed": F.sum("placed").cast("long"),
-            "package_total": F.sum(F.when(PLACED, F.col("package_lpa"))),
+            "package_total": F.sum(F.when(_placed(), F.col("package_lpa"))),
             "cgpa_total": F.sum("cgpa"),
             "cgpa_lo": F.min(placed_cgpa),
             "cgpa_hi": F.max(placed_cgpa),
