@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campus_analytics.operators import cleaning, exams, faculty, placements
+from campus_analytics.operators import cleaning, departments, exams, faculty, placements
+from campus_analytics.plans import metric_table, questions
 from campus_analytics.sources import tables as T
 
 
@@ -214,3 +215,105 @@ def review_department_extremes(spark, data_dir):
 
 def dropped_review_audit(spark, data_dir):
     return faculty.dropped_review_audit(T.read_table(spark, data_dir, T.FACULTY_TABLE))
+
+
+# Cross-table views -----------------------------------------------------------
+
+def _all_facts(spark, data_dir, exam_sets=exams.ALL_SETS, placement_sets=placements.ALL_SETS,
+               review_sets=faculty.ALL_SETS):
+    return (
+        _exam_facts(spark, data_dir, exam_sets),
+        _placement_facts(spark, data_dir, placement_sets),
+        _review_facts(spark, data_dir, review_sets),
+    )
+
+
+def _clean_all(spark, data_dir):
+    return (
+        clean_exam_table(spark, data_dir),
+        clean_placement_table(spark, data_dir),
+        clean_review_table(spark, data_dir),
+    )
+
+
+def department_list(spark, data_dir):
+    return departments.department_list(*_clean_all(spark, data_dir))
+
+
+def known_departments(spark, data_dir):
+    return departments.known_departments(*_clean_all(spark, data_dir))
+
+
+def department_scorecard(spark, data_dir):
+    return departments.scorecard(*_all_facts(spark, data_dir, ["department"], ["department"],
+                                             ["department"]))
+
+
+def department_vs_overall(spark, data_dir):
+    sets = ["all", "department"]
+    return departments.versus_overall(*_all_facts(spark, data_dir, sets, sets, sets))
+
+
+def exam_highlights(spark, data_dir):
+    return metric_table.exam_highlights(_exam_facts(spark, data_dir, exams.ALL_SETS))
+
+
+def placement_highlights(spark, data_dir):
+    return metric_table.placement_highlights(
+        _placement_facts(spark, data_dir, placements.ALL_SETS))
+
+
+def faculty_highlights(spark, data_dir):
+    return metric_table.faculty_highlights(_review_facts(spark, data_dir, faculty.ALL_SETS))
+
+
+def metric_long_table(spark, data_dir):
+    """The metric table, computed but not written."""
+    return metric_table.metric_table(*_all_facts(spark, data_dir))
+
+
+def build_metric_table(spark, data_dir):
+    """Compute the metric table, write it (replacing the previous one) and return it."""
+    path = T.output_root(spark) + "/metric_table"
+    return T.write_and_reload(spark, metric_long_table(spark, data_dir), path)
+
+
+# Questions -------------------------------------------------------------------
+
+def _question_inputs(spark, data_dir):
+    qs = T.read_table(spark, data_dir, T.QUESTION_TABLE).select("question_id", "question")
+    e, p, r = _clean_all(spark, data_dir)
+    known = departments.known_departments(e, p, r)
+    sets = {
+        "exam": ["all", "department", "subject"],
+        "placement": ["all", "department", "company", "skill"],
+        "faculty": ["all", "department", "faculty", "course"],
+    }
+    src = questions.Sources(
+        exams.exam_facts(e, sets["exam"]),
+        placements.placement_facts(p, sets["placement"]),
+        faculty.review_facts(r, sets["faculty"]),
+    )
+    return qs, known, src
+
+
+def classify_questions(spark, data_dir):
+    qs = T.read_table(spark, data_dir, T.QUESTION_TABLE)
+    return questions.classify(qs.select("question_id", "question"))
+
+
+def tag_question_departments(spark, data_dir):
+    qs, known, _ = _question_inputs(spark, data_dir)
+    return questions.tag_departments(qs, known)
+
+
+def lookup_question_metrics(spark, data_dir):
+    qs, known, src = _question_inputs(spark, data_dir)
+    return questions.lookup_all(qs, known, src)
+
+
+def answer_questions(spark, data_dir):
+    """Answer every question and write the answers table; returns what was written."""
+    qs, known, src = _question_inputs(spark, data_dir)
+    answers = questions.answer_all(qs, known, src)
+    return T.write_and_reload(spark, answers, T.output_root(spark) + "/answers")
