@@ -11,10 +11,21 @@ folder (see ``sources.tables.output_root``) and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from campus_analytics.operators import cleaning, departments, exams, faculty, placements
-from campus_analytics.plans import metric_table, questions
+from pyspark.sql import functions as F
+
+from campus_analytics.functions import expressions as X
+from campus_analytics.operators import (
+    cleaning,
+    departments,
+    exams,
+    faculty,
+    placements,
+    quality,
+    sketches,
+)
+from campus_analytics.plans import metric_table, questions, report
 from campus_analytics.sources import tables as T
+from campus_analytics.sources import uploads
 
 
 def _exam_facts(spark: SparkSession, data_dir: str, sets) -> DataFrame:
@@ -317,3 +328,76 @@ def answer_questions(spark, data_dir):
     qs, known, src = _question_inputs(spark, data_dir)
     answers = questions.answer_all(qs, known, src)
     return T.write_and_reload(spark, answers, T.output_root(spark) + "/answers")
+
+
+# Loading, uploads and quality --------------------------------------------------
+
+def _load(spark, data_dir, table, dataset, clean, name):
+    raw = T.read_table(spark, data_dir, table)
+    path = T.output_root(spark) + f"/clean/{name}"
+    written = T.write_and_reload(spark, clean(raw), path)
+    # The drop report: raw rows against rows written, from Parquet metadata.
+    report = cleaning.dropped_counts(raw, dataset)
+    T.write_table(report.coalesce(1), path + "_load_report")
+    return written
+
+
+def load_exam_results(spark, data_dir):
+    """Write the clean exam table (and its drop report); return the written table."""
+    return _load(spark, data_dir, T.EXAM_TABLE, "exam", cleaning.clean_exams, "exam_results")
+
+
+def load_placements(spark, data_dir):
+    """Write the clean placement table (and its drop report); return the written table."""
+    return _load(spark, data_dir, T.PLACEMENT_TABLE, "placement", cleaning.clean_placements,
+                 "placements")
+
+
+def load_faculty_reviews(spark, data_dir):
+    """Write the clean review table (and its drop report); return the written table."""
+    return _load(spark, data_dir, T.FACULTY_TABLE, "faculty", cleaning.clean_reviews,
+                 "faculty_reviews")
+
+
+def upload_load_status(spark, data_dir):
+    return uploads.load_status(T.read_table(spark, data_dir, T.UPLOAD_TABLE))
+
+
+def conform_uploads(spark, data_dir):
+    """Conform readable uploaded files, write the records per dataset and return them."""
+    conformed = uploads.conform(T.read_table(spark, data_dir, T.UPLOAD_TABLE))
+    path = T.output_root(spark) + "/conformed_uploads"
+    return T.write_and_reload(spark, conformed, path, partition_by=["dataset"]).select(
+        "file_name", "dataset", "row_no", "fields"
+    )
+
+
+def load_shape_report(spark, data_dir):
+    return quality.shape_report(*T.read_records(spark, data_dir))
+
+
+def repeated_row_audit(spark, data_dir):
+    e, p, r = T.read_records(spark, data_dir)
+    return quality.repeated_rows(e, T.EXAM_TABLE).unionByName(
+        quality.repeated_rows(p, T.PLACEMENT_TABLE)).unionByName(
+        quality.repeated_rows(r, T.FACULTY_TABLE))
+
+
+def validate_sections(spark, data_dir):
+    return quality.validate_all(*T.read_records(spark, data_dir))
+
+
+def build_report_document(spark, data_dir):
+    """Compute the JSON report, write it as one text file and return it."""
+    doc = report.report_document(*_all_facts(spark, data_dir),
+                                 status=quality.validate_all(*T.read_records(spark, data_dir)))
+    path = T.output_root(spark) + "/report"
+    report.write_document(doc, path)
+    return spark.read.text(path).withColumnRenamed("value", "document")
+
+
+def approx_top_skills(spark, data_dir):
+    placed = cleaning.placed_only(clean_placement_table(spark, data_dir))
+    tokens = placed.select(F.explode(X.split_skills("skills")).alias("token"))
+    return sketches.approx_top_tokens(tokens, 10, 0.001).select(
+        "rank", F.col("token").alias("skill"), "n")

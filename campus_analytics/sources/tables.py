@@ -51,11 +51,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for written result tables, shared by all executors."""
+    """Folder for written result tables, shared by all executors.
+
+    In order: the ``spark.campus.output.dir`` setting, a folder under the
+    session's checkpoint folder, or one under its warehouse folder.
+    """
     path = spark.conf.get(OUTPUT_DIR_CONF, None)
     if path:
         return path.rstrip("/")
-    return checkpoint_dir(spark) + "/campus-output"
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if ckpt:
+        return ckpt.rstrip("/") + "/campus-output"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/campus-output"
 
 
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
