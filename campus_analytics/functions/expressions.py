@@ -57,10 +57,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def in_list(c: Column | str, values) -> Column:
+    """``c`` is one of ``values``: a single array literal, built in one call."""
+    literal = F.expr("array(" + ", ".join(_sql_string(v) for v in values) + ")")
+    return F.array_contains(literal, _col(c))
+
+
 def null_tokens(c: Column | str, tokens=NULL_TOKENS) -> Column:
     """Turn the missing-value markers of a CSV cell into SQL NULL."""
     c = _col(c)
-    return F.when(~c.isin(*tokens), c)
+    return F.when(~in_list(c, tokens), c)
 
 
 def strip(c: Column | str) -> Column:
@@ -102,28 +112,28 @@ def exam_category(exam_type: Column | str) -> Column:
     """'Internal', 'External' or 'Other' from a raw exam type label."""
     label = F.lower(strip(_col(exam_type)))
     return (
-        F.when(label.isin(*INTERNAL_EXAM_TYPES), "Internal")
-        .when(label.isin(*EXTERNAL_EXAM_TYPES), "External")
+        F.when(in_list(label, INTERNAL_EXAM_TYPES), "Internal")
+        .when(in_list(label, EXTERNAL_EXAM_TYPES), "External")
         .otherwise("Other")
     )
 
 
 def placed_flag(placement: Column | str) -> Column:
     """1 for a placed label, else 0 (unknown labels and nulls included)."""
-    return F.when(normalize_label(placement).isin(*PLACED_LABELS), 1).otherwise(0)
+    return F.when(in_list(normalize_label(placement), PLACED_LABELS), 1).otherwise(0)
 
 
 def is_known_placement_label(placement: Column | str) -> Column:
     label = normalize_label(placement)
-    return label.isin(*PLACED_LABELS, *NOT_PLACED_LABELS)
+    return in_list(label, PLACED_LABELS + NOT_PLACED_LABELS)
 
 
 def gender_label(gender: Column | str) -> Column:
     """'Male', 'Female' or 'Other' from a raw gender label."""
     label = normalize_label(gender)
     return (
-        F.when(label.isin(*MALE_LABELS), "Male")
-        .when(label.isin(*FEMALE_LABELS), "Female")
+        F.when(in_list(label, MALE_LABELS), "Male")
+        .when(in_list(label, FEMALE_LABELS), "Female")
         .otherwise("Other")
     )
 

@@ -79,13 +79,17 @@ def conform(raw: DataFrame, dataset: str, columns: tuple[str, ...]) -> DataFrame
 def clean_exams(raw: DataFrame) -> DataFrame:
     """Clean exam rows: numeric marks only; adds grade, exam_category, exam_year."""
     df = conform(raw, "exam", EXAM_COLUMNS)
-    df = df.withColumn("marks", X.to_number("marks")).filter(F.col("marks").isNotNull())
-    return df.select(
+    lineage = [c for c in LINEAGE_COLUMNS if c in df.columns]
+    typed = df.select(
+        *[X.to_number(c).alias(c) if c == "marks" else F.col(c) for c in EXAM_COLUMNS],
+        *lineage,
+    ).filter(F.col("marks").isNotNull())
+    return typed.select(
         *EXAM_COLUMNS,
         X.letter_grade("marks").alias("grade"),
         X.exam_category("exam_type").alias("exam_category"),
         X.exam_year("date").alias("exam_year"),
-        *[c for c in LINEAGE_COLUMNS if c in df.columns],
+        *lineage,
     )
 
 
@@ -97,33 +101,34 @@ def clean_placements(raw: DataFrame, require_package: bool = True) -> DataFrame:
     ``require_package=False`` to keep them.
     """
     df = conform(raw, "placement", PLACEMENT_COLUMNS)
-    df = df.withColumn("cgpa", X.to_number("cgpa")).withColumn(
-        "package_lpa", X.to_number("package_lpa")
+    lineage = [c for c in LINEAGE_COLUMNS if c in df.columns]
+    numeric = ("cgpa", "package_lpa")
+    typed = df.select(
+        *[X.to_number(c).alias(c) if c in numeric else F.col(c) for c in PLACEMENT_COLUMNS],
+        *lineage,
     )
     keep = F.col("cgpa").isNotNull()
     if require_package:
         keep = keep & F.col("package_lpa").isNotNull()
-    df = df.filter(keep)
-    return df.select(
+    return typed.filter(keep).select(
         *PLACEMENT_COLUMNS,
         X.placed_flag("placement").alias("placed"),
         X.gender_label("gender").alias("gender_label"),
         X.cgpa_band("cgpa").alias("cgpa_band"),
-        *[c for c in LINEAGE_COLUMNS if c in df.columns],
+        *lineage,
     )
 
 
 def clean_reviews(raw: DataFrame) -> DataFrame:
     """Clean review rows: numeric ratings whose rounded value is 1 to 5."""
     df = conform(raw, "faculty", FACULTY_COLUMNS)
-    df = df.withColumn("rating", X.to_number("review")).withColumn(
-        "rating_bucket", X.rating_bucket("rating")
-    )
-    df = df.filter(F.col("rating_bucket").between(1, 5))
-    return df.select(
-        "faculty", "rating", "rating_bucket",
-        *[c for c in FACULTY_COLUMNS if c not in ("faculty", "review")],
-        *[c for c in LINEAGE_COLUMNS if c in df.columns],
+    lineage = [c for c in LINEAGE_COLUMNS if c in df.columns]
+    rest = [c for c in FACULTY_COLUMNS if c not in ("faculty", "review")]
+    rating = X.to_number("review")
+    typed = df.select("faculty", rating.alias("rating"), *rest, *lineage)
+    bucket = X.rating_bucket("rating")
+    return typed.filter(bucket.between(1, 5)).select(
+        "faculty", "rating", bucket.alias("rating_bucket"), *rest, *lineage,
     )
 
 
