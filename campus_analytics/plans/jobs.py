@@ -26,6 +26,7 @@ from campus_analytics.operators import (
 from campus_analytics.plans import metric_table, questions, report
 from campus_analytics.sources import tables as T
 from campus_analytics.sources import uploads
+from campus_analytics.streaming import state
 
 
 def _exam_facts(spark: SparkSession, data_dir: str, sets) -> DataFrame:
@@ -232,13 +233,19 @@ def dropped_review_audit(spark, data_dir):
 
 def _all_facts(spark, data_dir, exam_sets=exams.ALL_SETS, placement_sets=placements.ALL_SETS,
                review_sets=faculty.ALL_SETS):
-    return (
+    """The three fact summaries, computed once (one scan per table) and shared."""
+    return _shared_facts(
         _exam_facts(spark, data_dir, exam_sets),
         _placement_facts(spark, data_dir, placement_sets),
         _review_facts(spark, data_dir, review_sets),
     )
 
 
+def _shared_facts(e_fx, p_fx, r_fx):
+    """Materialise the three summaries together and split them again."""
+    return state.split(T.materialize(state.combine(e_fx, p_fx, r_fx)))
+
+
 def _clean_all(spark, data_dir):
     return (
         clean_exam_table(spark, data_dir),
@@ -266,16 +273,18 @@ def department_vs_overall(spark, data_dir):
 
 
 def exam_highlights(spark, data_dir):
-    return metric_table.exam_highlights(_exam_facts(spark, data_dir, exams.ALL_SETS))
+    fx = T.materialize(_exam_facts(spark, data_dir, exams.ALL_SETS))
+    return metric_table.exam_highlights(fx)
 
 
 def placement_highlights(spark, data_dir):
-    return metric_table.placement_highlights(
-        _placement_facts(spark, data_dir, placements.ALL_SETS))
+    fx = T.materialize(_placement_facts(spark, data_dir, placements.ALL_SETS))
+    return metric_table.placement_highlights(fx)
 
 
 def faculty_highlights(spark, data_dir):
-    return metric_table.faculty_highlights(_review_facts(spark, data_dir, faculty.ALL_SETS))
+    fx = T.materialize(_review_facts(spark, data_dir, faculty.ALL_SETS))
+    return metric_table.faculty_highlights(fx)
 
 
 def metric_long_table(spark, data_dir):
@@ -300,12 +309,12 @@ def _question_inputs(spark, data_dir):
         "placement": ["all", "department", "company", "skill"],
         "faculty": ["all", "department", "faculty", "course"],
     }
-    src = questions.Sources(
+    src = questions.Sources(*_shared_facts(
         exams.exam_facts(e, sets["exam"]),
         placements.placement_facts(p, sets["placement"]),
         faculty.review_facts(r, sets["faculty"]),
-    )
-    return qs, known, src
+    ))
+    return qs, T.materialize(known), src
 
 
 def classify_questions(spark, data_dir):

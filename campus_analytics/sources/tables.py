@@ -86,6 +86,21 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.parquet(path)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small shared intermediate once and cut its lineage.
+
+    Many metrics are read off one fact summary; without a boundary, each
+    branch of a union would rescan the raw table (Catalyst pushes each
+    branch's filter into its own aggregate). The summary is checkpointed to
+    the session's shared checkpoint folder, or, when the session names none,
+    written as a table under the output root and read back.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return write_and_reload(spark, df, fresh_output_dir(spark, "materialized"))
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that local helpers can use the path."""
     return path[len("file:"):] if path.startswith("file:") else path
