@@ -46,8 +46,14 @@ GRADES = ("A+", "A", "B", "C", "D", "F")
 # CGPA bands with their half-open ranges [lo, hi).
 CGPA_BANDS = (("< 7", 0.0, 7.0), ("7-8", 7.0, 8.0), ("8-9", 8.0, 9.0), ("9+", 9.0, 10.1))
 
-# Date layouts accepted for an exam date, tried in this order.
-EXAM_DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy")
+# Date layouts accepted for an exam date, tried in this order, each with the
+# shape a text must have before it is parsed (parsing a text of the wrong
+# shape fails slowly, so the cheap shape test comes first).
+EXAM_DATE_FORMATS = (
+    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+)
 
 # Characters that separate skills in the free-text skills column.
 SKILL_SEPARATOR_PATTERN = r"(?U)[,;|\s]+"
@@ -155,8 +161,12 @@ def cgpa_band_ordinal(band: Column | str) -> Column:
 def exam_year(date: Column | str, formats=EXAM_DATE_FORMATS) -> Column:
     """Calendar year of a date typed in one of ``formats``; null otherwise."""
     date = _col(date)
-    parsed = [F.try_to_timestamp(date, F.lit(fmt)) for fmt in formats]
-    return F.year(F.coalesce(*parsed)).cast("int")
+    expr = None
+    for fmt, shape in formats:
+        cond = date.rlike(shape)
+        value = F.year(F.try_to_timestamp(date, F.lit(fmt)))
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return expr.cast("int")
 
 
 def rating_bucket(rating: Column | str) -> Column:

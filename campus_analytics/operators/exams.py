@@ -17,6 +17,7 @@ from campus_analytics.operators.ranking import (
     numbered,
     series_if_enough,
     top_k,
+    whole,
 )
 from campus_analytics.operators.summary import FactSet, fact_set, facts
 
@@ -160,6 +161,6 @@ def exam_type_audit(clean: DataFrame, k: int = 10) -> DataFrame:
     per_type = clean.groupBy("exam_type").agg(
         F.bool_or(F.col("exam_category") == "Other").alias("unmapped")
     )
-    any_unmapped = per_type.agg(F.coalesce(F.bool_or("unmapped"), F.lit(False))).scalar()
-    listed = per_type.filter(F.col("exam_type").isNotNull() & any_unmapped)
+    gated = whole(per_type, "_any", F.bool_or("unmapped"))
+    listed = gated.filter(F.col("exam_type").isNotNull() & F.col("_any"))
     return listed.select("exam_type").orderBy("exam_type").limit(k)

@@ -17,6 +17,7 @@ from campus_analytics.operators.ranking import (
     numbered,
     series_if_enough,
     top_k,
+    whole,
 )
 from campus_analytics.operators.summary import FactSet, fact_set, facts
 
@@ -104,10 +105,13 @@ def rating_by_semester(fx: DataFrame) -> DataFrame:
 
 def rating_by_study_year(fx: DataFrame) -> DataFrame:
     """(study_year, avg_rating): numeric years when any is numeric, else text keys."""
-    numeric = _by_key(fx, "year_number", "study_year")
-    text = _by_key(fx, "year_text", "study_year")
-    any_numeric = fact_set(fx, "year_number").agg(F.count(F.lit(1)) > 0).scalar()
-    return numeric.filter(any_numeric).unionByName(text.filter(~any_numeric))
+    years = fx.filter(F.col("set").isin("year_number", "year_text"))
+    flagged = whole(years, "_any_numeric", F.max(F.col("set") == "year_number"))
+    chosen = flagged.filter(
+        F.when(F.col("_any_numeric"), F.col("set") == "year_number")
+        .otherwise(F.col("set") == "year_text")
+    )
+    return chosen.select(F.col("key").alias("study_year"), X.r2(_mean()).alias("avg_rating"))
 
 
 def study_year_trend(fx: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ statistics, all additive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campus_analytics.functions import expressions as X
 from campus_analytics.operators.cleaning import clean_placements
-from campus_analytics.operators.ranking import best_and_worst, complete_domain, top_k
+from campus_analytics.operators.ranking import complete_domain, top_k, whole
 from campus_analytics.operators.summary import FactSet, fact_set, facts
 
 ALL_SETS = ("all", "department", "band", "status", "gender", "company", "skill")
@@ -153,9 +153,8 @@ def top_skills(fx: DataFrame, k: int = 10) -> DataFrame:
 
 def gender_placement(fx: DataFrame) -> DataFrame:
     """(gender, not_placed, placed) crosstab; nothing unless two genders occur."""
-    genders = fact_set(fx, "gender")
-    enough = genders.agg(F.count(F.lit(1)) >= 2).scalar()
-    return genders.filter(enough).select(
+    genders = whole(fact_set(fx, "gender"), "_labels", F.count(F.lit(1)))
+    return genders.filter(F.col("_labels") >= 2).select(
         F.col("key").alias("gender"),
         (F.col("n") - F.col("n_placed")).cast("long").alias("not_placed"),
         F.col("n_placed").cast("long").alias("placed"),
@@ -163,23 +162,26 @@ def gender_placement(fx: DataFrame) -> DataFrame:
 
 
 def department_extremes(fx: DataFrame) -> DataFrame:
-    """Best department by rounded rate and by rounded package; ties to the smallest name."""
-    rates = best_and_worst(
-        rate_by_department(fx), "department", "rate",
-        ("best_rate_department", "best_rate", "_w", "_wv"),
-    ).select("best_rate_department", "best_rate")
-    packages = best_and_worst(
-        package_by_department(fx), "department", "avg_package",
-        ("best_package_department", "best_package", "_w", "_wv"),
-    ).select("best_package_department", "best_package")
-    # Each side has at most one row; the outer join on a constant pairs them
-    # and keeps one side when the other breakdown is empty.
-    joined = rates.withColumn("_one", F.lit(1)).join(
-        packages.withColumn("_one", F.lit(1)), "_one", "full_outer"
+    """Best department by rounded rate and by rounded package; ties to the smallest name.
+
+    Both come from one aggregate over the department summary. A pair is null
+    when its breakdown is empty; there is no row when both are.
+    """
+    depts = fact_set(fx, "department").select(
+        F.col("key").alias("department"),
+        X.r3(F.col("n_placed") / F.col("n")).alias("rate"),
+        F.when(F.col("n_placed") > 0, X.r2(F.col("package_total") / F.col("n_placed")))
+        .alias("pkg"),
     )
-    return joined.select(
-        "best_rate_department", "best_rate", "best_package_department", "best_package"
+    d, rate, pkg = F.col("department"), F.col("rate"), F.col("pkg")
+    one = depts.agg(
+        F.min_by(d, F.struct(-rate, d)).alias("best_rate_department"),
+        F.max(rate).alias("best_rate"),
+        F.min_by(F.when(pkg.isNotNull(), d), F.when(pkg.isNotNull(), F.struct(-pkg, d)))
+        .alias("best_package_department"),
+        F.max(pkg).alias("best_package"),
     )
+    return one.filter(F.col("best_rate_department").isNotNull())
 
 
 def label_audit(clean: DataFrame, sample_size: int = 5) -> DataFrame:
@@ -191,10 +193,12 @@ def label_audit(clean: DataFrame, sample_size: int = 5) -> DataFrame:
     label = X.normalize_label("placement")
     unmapped = clean.filter(~X.is_known_placement_label("placement") & (label != "unknown"))
     per_label = unmapped.groupBy(label.alias("label")).agg(F.count(F.lit(1)).alias("n"))
-    total = per_label.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long")).scalar()
-    first = per_label.orderBy("label").limit(sample_size)
-    return first.agg(F.array_sort(F.collect_list("label")).alias("sample")).select(
-        total.alias("n_unmapped"), "sample"
+    ranked = whole(per_label, "_total", F.sum("n")).withColumn(
+        "_pos", F.row_number().over(Window.orderBy("label")))
+    return ranked.agg(
+        F.coalesce(F.max("_total"), F.lit(0)).cast("long").alias("n_unmapped"),
+        F.array_sort(F.collect_list(F.when(F.col("_pos") <= sample_size, F.col("label"))))
+        .alias("sample"),
     )
 
 

@@ -77,7 +77,17 @@ def numbered(df: DataFrame, order: list[Column], name: str = "position") -> Data
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def whole(df: DataFrame, name: str, agg: Column) -> DataFrame:
+    """Add ``agg`` computed over all rows of a small aggregated result.
+
+    An unpartitioned window gathers the rows in one task, so this is only for
+    results with one row per group key; unlike a scalar subquery it does not
+    compute ``df`` a second time.
+    """
+    return df.withColumn(name, agg.over(Window.partitionBy()))
+
+
 def series_if_enough(df: DataFrame, value: str, minimum: int = 2) -> DataFrame:
     """``df`` when at least ``minimum`` rows have a non-null ``value``, else no rows."""
-    enough = df.agg(F.count(value) >= minimum).scalar()
-    return df.filter(enough)
+    counted = whole(df, "_points", F.count(value))
+    return counted.filter(F.col("_points") >= minimum).drop("_points")
