@@ -99,35 +99,32 @@ def validate(raw: DataFrame, dataset: str) -> DataFrame:
     A metric whose optional column is missing or null in every clean row is
     'missing_optional_column'; the exam year series needs a parseable date
     ('no_parseable_date'); company and skill lists need a placed row
-    ('nobody_placed'). Otherwise 'ok'. One aggregate pass over the table.
+    ('nobody_placed'). Otherwise 'ok'. All counts come from one pass over the
+    raw table.
     """
     metrics = list(CORE_METRICS[dataset]) + list(OPTIONAL_METRICS[dataset])
     missing = [c for c in cleaning.REQUIRED_COLUMNS[dataset] if c not in raw.columns]
-    spark = raw.sparkSession
     if missing:
         rows = [(dataset, m, "missing_column", ", ".join(missing)) for m in metrics]
-        return spark.createDataFrame(rows, "dataset string, metric string, status string, "
-                                           "detail string")
-    clean = {
-        "exam": cleaning.clean_exams,
-        "placement": cleaning.clean_placements,
-        "faculty": cleaning.clean_reviews,
-    }[dataset]
-    clean_rows = clean(raw)
+        return raw.sparkSession.createDataFrame(
+            rows, "dataset string, metric string, status string, detail string")
+    keep = _keep_condition(dataset)
     optional_cols = sorted(set(OPTIONAL_METRICS[dataset].values()))
-    n_rows = raw.agg(F.count(F.lit(1)).alias("n")).select("n")
-    aggs = [F.count(F.lit(1)).alias("n_clean")]
-    aggs += [F.count(F.col(c)).alias(f"n_{c}") for c in optional_cols]
+    aggs = [F.count(F.lit(1)).alias("n_rows"), F.count_if(keep).alias("n_clean")]
+    for c in optional_cols:
+        present = X.null_tokens(F.col(c)).isNotNull() if c in raw.columns else F.lit(False)
+        aggs.append(F.count_if(keep & present).alias(f"n_{c}"))
     if dataset == "exam":
-        aggs.append(F.count("exam_year").alias("n_year"))
+        year = X.exam_year(X.null_tokens("date"))
+        aggs.append(F.count_if(keep & year.isNotNull()).alias("n_year"))
     if dataset == "placement":
-        aggs.append(F.count_if(F.col("placed") == 1).alias("n_placed"))
-    counts = clean_rows.agg(*aggs)
-    total = n_rows.scalar()
+        placed = X.placed_flag(X.null_tokens("placement")) == 1
+        aggs.append(F.count_if(keep & placed).alias("n_placed"))
+    counts = raw.agg(*aggs)
 
     def status_for(metric: str):
         base = (
-            F.when(total == 0, F.lit("empty_table"))
+            F.when(F.col("n_rows") == 0, F.lit("empty_table"))
             .when(F.col("n_clean") == 0, F.lit("no_clean_rows"))
         )
         col = OPTIONAL_METRICS[dataset].get(metric)

@@ -95,3 +95,30 @@ def test_repeated_rows_counted_exactly(spark):
     from campus_analytics.operators import quality
     r = quality.repeated_rows(df, "t").first()
     assert (r.n_rows, r.n_distinct, r.n_repeated) == (6, 4, 2)
+
+
+def test_validate_sections_flags_missing_and_empty(spark):
+    from campus_analytics.operators import quality
+
+    # Made-up tables for the test: one without a required column, one with no
+    # usable rows, one lacking an optional column, one with nobody placed.
+    no_date = spark.createDataFrame([("1", "CSE", "mid")], "marks string, department string, "
+                                    "exam_type string")
+    st = {r.metric: r.status for r in quality.validate(no_date, "exam").collect()}
+    assert set(st.values()) == {"missing_column"}
+    bad = spark.createDataFrame([("absent", "CSE", "mid", "tbd")],
+                                "marks string, department string, exam_type string, date string")
+    st = {r.metric: r.status for r in quality.validate(bad, "exam").collect()}
+    assert set(st.values()) == {"no_clean_rows"}
+    ok = spark.createDataFrame([("50", "CSE", "mid", "tbd")],
+                               "marks string, department string, exam_type string, date string")
+    st = {r.metric: r.status for r in quality.validate(ok, "exam").collect()}
+    assert st["exam_marks_by_year"] == "no_parseable_date"
+    assert st["exam_top_subjects"] == "missing_optional_column"
+    assert st["exam_overall_avg_mark"] == "ok"
+    nobody = spark.createDataFrame(
+        [("No", "CSE", "8.0", "0", "M", "Acme", "sql")],
+        "placement string, department string, cgpa string, package_lpa string, gender string, "
+        "company string, skills string")
+    st = {r.metric: r.status for r in quality.validate(nobody, "placement").collect()}
+    assert st["top_companies"] == "nobody_placed" and st["placement_overall_rate"] == "ok"
