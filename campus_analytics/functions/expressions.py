@@ -95,6 +95,11 @@ def to_number(c: Column | str) -> Column:
     return F.when(is_numeric(c), strip(c).try_cast("double"))
 
 
+def checked_number(c: Column | str) -> Column:
+    """The double of a text already known to pass :func:`is_numeric`."""
+    return strip(c).try_cast("double")
+
+
 def normalize_label(c: Column | str) -> Column:
     """Null becomes 'unknown'; then strip white space and lower-case."""
     return F.lower(strip(F.coalesce(_col(c).cast("string"), F.lit("unknown"))))

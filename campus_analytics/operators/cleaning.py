@@ -80,10 +80,12 @@ def clean_exams(raw: DataFrame) -> DataFrame:
     """Clean exam rows: numeric marks only; adds grade, exam_category, exam_year."""
     df = conform(raw, "exam", EXAM_COLUMNS)
     lineage = [c for c in LINEAGE_COLUMNS if c in df.columns]
-    typed = df.select(
-        *[X.to_number(c).alias(c) if c == "marks" else F.col(c) for c in EXAM_COLUMNS],
+    # A text that passes the numeric test always converts, so the filter needs
+    # only the test and the conversion runs once, in the projection.
+    typed = df.filter(X.is_numeric("marks")).select(
+        *[X.checked_number(c).alias(c) if c == "marks" else F.col(c) for c in EXAM_COLUMNS],
         *lineage,
-    ).filter(F.col("marks").isNotNull())
+    )
     return typed.select(
         *EXAM_COLUMNS,
         X.letter_grade("marks").alias("grade"),
@@ -103,14 +105,15 @@ def clean_placements(raw: DataFrame, require_package: bool = True) -> DataFrame:
     df = conform(raw, "placement", PLACEMENT_COLUMNS)
     lineage = [c for c in LINEAGE_COLUMNS if c in df.columns]
     numeric = ("cgpa", "package_lpa")
-    typed = df.select(
-        *[X.to_number(c).alias(c) if c in numeric else F.col(c) for c in PLACEMENT_COLUMNS],
+    keep = X.is_numeric("cgpa")
+    if require_package:
+        keep = keep & X.is_numeric("package_lpa")
+    typed = df.filter(keep).select(
+        *[(X.checked_number(c) if require_package or c == "cgpa" else X.to_number(c)).alias(c)
+          if c in numeric else F.col(c) for c in PLACEMENT_COLUMNS],
         *lineage,
     )
-    keep = F.col("cgpa").isNotNull()
-    if require_package:
-        keep = keep & F.col("package_lpa").isNotNull()
-    return typed.filter(keep).select(
+    return typed.select(
         *PLACEMENT_COLUMNS,
         X.placed_flag("placement").alias("placed"),
         X.gender_label("gender").alias("gender_label"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from campus_analytics.functions import expressions as X
 from campus_analytics.operators import exams, faculty, placements
+from campus_analytics.operators.summary import fact_set
 
 
 def department_list(e_clean: DataFrame, p_clean: DataFrame, r_clean: DataFrame) -> DataFrame:
@@ -31,6 +32,18 @@ def known_departments(e_clean: DataFrame, p_clean: DataFrame, r_clean: DataFrame
     return department_list(e_clean, p_clean, r_clean).select("department").distinct()
 
 
+def known_from_facts(e_fx: DataFrame, p_fx: DataFrame, r_fx: DataFrame) -> DataFrame:
+    """(department): known departments read off fact summaries holding the department set.
+
+    The department set of a summary has one row per non-blank department of
+    the clean rows, so this equals :func:`known_departments` without another
+    scan of the record tables.
+    """
+    parts = [fact_set(fx, "department").select(F.upper("key").alias("department"))
+             for fx in (e_fx, p_fx, r_fx)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+
+
 def department_breakdowns(e_fx: DataFrame, p_fx: DataFrame, r_fx: DataFrame) -> DataFrame:
     """Long form (metric, department, value) of the four per-department metrics."""
     marks = exams.marks_by_department(e_fx).select(

@@ -301,20 +301,20 @@ def build_metric_table(spark, data_dir):
 # Questions -------------------------------------------------------------------
 
 def _question_inputs(spark, data_dir):
+    """Questions, known departments and the fact summaries that answers read.
+
+    The summaries are computed in one scan per table and materialised; the
+    known departments are read off their department sets.
+    """
     qs = T.read_table(spark, data_dir, T.QUESTION_TABLE).select("question_id", "question")
     e, p, r = _clean_all(spark, data_dir)
-    known = departments.known_departments(e, p, r)
-    sets = {
-        "exam": ["all", "department", "subject"],
-        "placement": ["all", "department", "company", "skill"],
-        "faculty": ["all", "department", "faculty", "course"],
-    }
     src = questions.Sources(*_shared_facts(
-        exams.exam_facts(e, sets["exam"]),
-        placements.placement_facts(p, sets["placement"]),
-        faculty.review_facts(r, sets["faculty"]),
+        exams.exam_facts(e, ["all", "department", "subject"]),
+        placements.placement_facts(p, ["all", "department", "company", "skill"]),
+        faculty.review_facts(r, ["all", "department", "faculty", "course"]),
     ))
-    return qs, T.materialize(known), src
+    known = departments.known_from_facts(src.exam, src.placement, src.faculty)
+    return qs, known, src
 
 
 def classify_questions(spark, data_dir):

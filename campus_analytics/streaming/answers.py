@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from campus_analytics.operators import cleaning, departments
+from campus_analytics.operators import departments
 from campus_analytics.plans import questions as Q
 from campus_analytics.streaming import state as S
 
@@ -30,12 +30,11 @@ QUESTION_SCHEMA = StructType([
 def write_snapshot(exam_raw: DataFrame, placement_raw: DataFrame, faculty_raw: DataFrame,
                    snapshot_dir: str) -> None:
     """Reduce the record tables to what answering needs and write it under ``snapshot_dir``."""
+    spark = exam_raw.sparkSession
     summary = S.merge(S.summarize_raw(exam_raw, placement_raw, faculty_raw))
     summary.write.mode("overwrite").parquet(f"{snapshot_dir}/facts")
-    known = departments.known_departments(
-        cleaning.clean_exams(exam_raw), cleaning.clean_placements(placement_raw),
-        cleaning.clean_reviews(faculty_raw),
-    )
+    facts = spark.read.parquet(f"{snapshot_dir}/facts")
+    known = departments.known_from_facts(*S.split(facts))
     known.write.mode("overwrite").parquet(f"{snapshot_dir}/departments")
 
 
