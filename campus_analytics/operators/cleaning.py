@@ -54,6 +54,26 @@ class MissingColumnsError(ValueError):
         self.missing = missing
 
 
+def normalize_headers(df: DataFrame, dataset: str) -> DataFrame:
+    """Strip and lower-case column names and rename the dataset's aliases.
+
+    When a table has both an alias and its canonical column (``dept`` and
+    ``department``), the canonical column is kept and the alias dropped.
+    """
+    aliases = HEADER_ALIASES[dataset]
+    names = [c.strip().lower() for c in df.columns]
+    canonical = [aliases.get(n, n) for n in names]
+    keep, seen = [], set()
+    # Canonical spellings first, then aliases, each in column order.
+    order = sorted(range(len(names)), key=lambda i: (names[i] in aliases, i))
+    for i in order:
+        if canonical[i] not in seen:
+            seen.add(canonical[i])
+            keep.append(i)
+    keep.sort()
+    return df.select(*[F.col(f"`{df.columns[i]}`").alias(canonical[i]) for i in keep])
+
+
 def conform(raw: DataFrame, dataset: str, columns: tuple[str, ...]) -> DataFrame:
     """Canonical raw layer: known columns as text after null tokens, lineage kept.
 

@@ -14,6 +14,7 @@ from campus_analytics.functions import expressions as X
 from campus_analytics.operators.ranking import (
     best_and_worst,
     complete_domain,
+    natural_order,
     numbered,
     series_if_enough,
     top_k,
@@ -99,8 +100,7 @@ def rating_by_department(fx: DataFrame) -> DataFrame:
 def rating_by_semester(fx: DataFrame) -> DataFrame:
     """(semester, ordinal, avg_rating) in natural order: by trailing number, then text."""
     sems = _by_key(fx, "semester", "semester")
-    order = [X.trailing_number("semester").asc_nulls_last(), F.col("semester").asc()]
-    return numbered(sems, order, "ordinal").select("semester", "ordinal", "avg_rating")
+    return natural_order(sems, "semester").select("semester", "ordinal", "avg_rating")
 
 
 def rating_by_study_year(fx: DataFrame) -> DataFrame:

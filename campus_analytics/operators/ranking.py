@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campus_analytics.functions.expressions import trailing_number
+
 
 def complete_domain(
     df: DataFrame,
@@ -77,6 +79,24 @@ def numbered(df: DataFrame, order: list[Column], name: str = "position") -> Data
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def order_breakdown(df: DataFrame, key: str, value: str, by: str = "value") -> DataFrame:
+    """Number a breakdown's rows: by value descending (ties by key) or by key ascending."""
+    if by == "value":
+        order = [F.col(value).desc_nulls_last(), F.col(key).asc()]
+    else:
+        order = [F.col(key).asc()]
+    return numbered(df, order)
+
+
+def natural_order(df: DataFrame, key: str, name: str = "ordinal") -> DataFrame:
+    """Number rows by the integer that ends their label, unnumbered labels last, then by text.
+
+    'Sem 2' comes before 'Sem 10'; 'Summer' follows all numbered labels.
+    """
+    order = [trailing_number(key).asc_nulls_last(), F.col(key).asc()]
+    return numbered(df, order, name)
+
+
 def whole(df: DataFrame, name: str, agg: Column) -> DataFrame:
     """Add ``agg`` computed over all rows of a small aggregated result.
 
