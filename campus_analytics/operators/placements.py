@@ -193,12 +193,13 @@ def label_audit(clean: DataFrame, sample_size: int = 5) -> DataFrame:
     label = X.normalize_label("placement")
     unmapped = clean.filter(~X.is_known_placement_label("placement") & (label != "unknown"))
     per_label = unmapped.groupBy(label.alias("label")).agg(F.count(F.lit(1)).alias("n"))
-    ranked = whole(per_label, "_total", F.sum("n")).withColumn(
-        "_pos", F.row_number().over(Window.orderBy("label")))
-    return ranked.agg(
-        F.coalesce(F.max("_total"), F.lit(0)).cast("long").alias("n_unmapped"),
-        F.array_sort(F.collect_list(F.when(F.col("_pos") <= sample_size, F.col("label"))))
-        .alias("sample"),
+    total = per_label.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long")).scalar()
+    # A row-number filter plans as a per-task limit before the single merge,
+    # so however many distinct labels there are, only a few reach one task.
+    first = per_label.withColumn("_pos", F.row_number().over(Window.orderBy("label"))).filter(
+        F.col("_pos") <= sample_size)
+    return first.agg(F.array_sort(F.collect_list("label")).alias("sample")).select(
+        total.alias("n_unmapped"), "sample"
     )
 
 
