@@ -37,19 +37,6 @@ def read_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     )
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names; an error when it names none."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir or "
-            f"{OUTPUT_DIR_CONF} on the session"
-        )
-    return path.rstrip("/")
-
-
 def output_root(spark: SparkSession) -> str:
     """Folder for written result tables, shared by all executors.
 
