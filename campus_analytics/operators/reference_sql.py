@@ -356,6 +356,86 @@ SELECT CAST(count(*) AS BIGINT) AS n_rows,
        CAST(count_if({_num(_nt('review'))} IS NULL) AS BIGINT) AS n_dropped
 FROM faculty_reviews"""
 
+# Cross-table views ------------------------------------------------------------
+
+_ALL_CLEAN = EXAM_CLEAN + "," + PLACEMENT_CLEAN + "," + REVIEW_CLEAN
+
+_DEPARTMENTS = """
+, dl AS (
+  SELECT DISTINCT 'exam' AS dataset, upper(department) AS department FROM exam_clean
+  WHERE department IS NOT NULL AND department <> ''
+  UNION
+  SELECT DISTINCT 'placement', upper(department) FROM plc_clean
+  WHERE department IS NOT NULL AND department <> ''
+  UNION
+  SELECT DISTINCT 'faculty', upper(department) FROM rev_clean
+  WHERE department IS NOT NULL AND department <> ''
+)"""
+
+DEPARTMENT_LIST = _with(_ALL_CLEAN, _DEPARTMENTS + """
+SELECT dataset, department FROM dl""")
+
+KNOWN_DEPARTMENTS = _with(_ALL_CLEAN, _DEPARTMENTS + """
+SELECT DISTINCT department FROM dl""")
+
+_BREAKDOWNS = f"""
+, m AS (SELECT department, {_r('avg(marks)', 2)} AS v FROM exam_clean
+        WHERE department IS NOT NULL AND department <> '' GROUP BY department),
+r AS (SELECT department, {_r('sum(placed) / count(*)', 3)} AS v FROM plc_clean
+      WHERE department IS NOT NULL AND department <> '' GROUP BY department),
+p AS (SELECT department, {_r('avg(package_lpa)', 2)} AS v FROM plc_clean
+      WHERE placed = 1 AND department IS NOT NULL AND department <> '' GROUP BY department),
+t AS (SELECT department, {_r('avg(rating)', 2)} AS v FROM rev_clean
+      WHERE department IS NOT NULL AND department <> '' GROUP BY department)"""
+
+DEPARTMENT_SCORECARD = _with(_ALL_CLEAN, _BREAKDOWNS + """
+, d AS (SELECT department FROM m UNION SELECT department FROM r UNION SELECT department FROM p
+        UNION SELECT department FROM t)
+SELECT d.department, m.v AS avg_mark, r.v AS placement_rate, p.v AS avg_package,
+       t.v AS avg_rating
+FROM d LEFT JOIN m USING (department) LEFT JOIN r USING (department)
+       LEFT JOIN p USING (department) LEFT JOIN t USING (department)""")
+
+DEPARTMENT_VS_OVERALL = _with(_ALL_CLEAN, _BREAKDOWNS + f"""
+, o AS (
+  SELECT (SELECT {_r('avg(marks)', 2)} FROM exam_clean HAVING count(*) > 0) AS mark,
+         (SELECT {_r('sum(placed) / count(*)', 3)} FROM plc_clean HAVING count(*) > 0) AS rate,
+         (SELECT coalesce({_r('avg(CASE WHEN placed = 1 THEN package_lpa END)', 2)}, 0.0)
+          FROM plc_clean HAVING count(*) > 0) AS pkg,
+         (SELECT {_r('avg(rating)', 2)} FROM rev_clean HAVING count(*) > 0) AS rating
+)
+SELECT 'avg_mark' AS metric, department, v AS value, (SELECT mark FROM o) AS overall FROM m
+UNION ALL SELECT 'placement_rate', department, v, (SELECT rate FROM o) FROM r
+UNION ALL SELECT 'avg_package', department, v, (SELECT pkg FROM o) FROM p
+UNION ALL SELECT 'avg_rating', department, v, (SELECT rating FROM o) FROM t""")
+
+LOAD_SHAPE_REPORT = _with(_ALL_CLEAN, """
+SELECT 'exam' AS dataset, CAST((SELECT count(*) FROM exam_results) AS BIGINT) AS n_rows,
+       CAST(8 AS INTEGER) AS n_cols, CAST((SELECT count(*) FROM exam_clean) AS BIGINT) AS n_clean,
+       CAST((SELECT count(*) FROM exam_results) - (SELECT count(*) FROM exam_clean) AS BIGINT)
+         AS n_dropped
+UNION ALL
+SELECT 'placement', (SELECT count(*) FROM placements), 12, (SELECT count(*) FROM plc_clean),
+       (SELECT count(*) FROM placements) - (SELECT count(*) FROM plc_clean)
+UNION ALL
+SELECT 'faculty', (SELECT count(*) FROM faculty_reviews), 12, (SELECT count(*) FROM rev_clean),
+       (SELECT count(*) FROM faculty_reviews) - (SELECT count(*) FROM rev_clean)""")
+
+REPEATED_ROW_AUDIT = """
+SELECT 'exam_results' AS table_name, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM exam_results)) AS BIGINT) AS n_distinct,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM exam_results)) AS BIGINT)
+         AS n_repeated
+FROM exam_results
+UNION ALL
+SELECT 'placements', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM placements)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM placements))
+FROM placements
+UNION ALL
+SELECT 'faculty_reviews', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM faculty_reviews)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM faculty_reviews))
+FROM faculty_reviews"""
+
 # Query name -> reference SQL.
 METRIC_SQL = {
     "exam_overall_avg_mark": EXAM_OVERALL_AVG_MARK,
@@ -399,4 +479,10 @@ METRIC_SQL = {
     "top_courses": TOP_COURSES,
     "review_department_extremes": REVIEW_DEPARTMENT_EXTREMES,
     "dropped_review_audit": DROPPED_REVIEW_AUDIT,
+    "department_list": DEPARTMENT_LIST,
+    "known_departments": KNOWN_DEPARTMENTS,
+    "department_scorecard": DEPARTMENT_SCORECARD,
+    "department_vs_overall": DEPARTMENT_VS_OVERALL,
+    "load_shape_report": LOAD_SHAPE_REPORT,
+    "repeated_row_audit": REPEATED_ROW_AUDIT,
 }
