@@ -436,6 +436,105 @@ SELECT 'faculty_reviews', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FRO
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM faculty_reviews))
 FROM faculty_reviews"""
 
+# Questions --------------------------------------------------------------------
+
+_TOP = "top" + _WS + "+"
+
+CLASSIFY_QUESTIONS = f"""
+WITH q AS (
+  SELECT question_id, lower(question) AS low FROM questions
+  WHERE question IS NOT NULL AND {_strip('question')} <> ''
+),
+t AS (
+  SELECT question_id, regexp_replace(low, '{_TOP}[0-9]+', 'top', 'g') AS txt,
+         regexp_matches(low, '{_TOP}[0-9]+') AS has_n,
+         TRY_CAST(regexp_extract(low, '{_TOP}([0-9]+)', 1) AS INTEGER) AS first_n
+  FROM q
+),
+c AS (
+  SELECT question_id, has_n, first_n,
+    CASE WHEN contains(txt, 'placement rate') THEN 'placement_rate'
+         WHEN contains(txt, 'average package') OR contains(txt, 'avg package')
+              OR contains(txt, 'average salary') THEN 'avg_package'
+         WHEN contains(txt, 'top companies') OR contains(txt, 'recruiters') THEN 'top_companies'
+         WHEN contains(txt, 'top skills') OR contains(txt, 'demand skills') THEN 'top_skills'
+    END AS p,
+    CASE WHEN contains(txt, 'average mark') OR contains(txt, 'avg mark') THEN 'avg_mark'
+         WHEN contains(txt, 'top subject') THEN 'top_subjects'
+    END AS e,
+    CASE WHEN (contains(txt, 'average rating') OR contains(txt, 'avg rating'))
+              AND (contains(txt, 'faculty') OR contains(txt, 'teaching')) THEN 'avg_rating'
+         WHEN contains(txt, 'top faculty') THEN 'top_faculty'
+         WHEN contains(txt, 'top course') THEN 'top_courses'
+    END AS f
+  FROM t
+)
+SELECT question_id, 'placement' AS domain, p AS intent,
+       CAST(CASE WHEN p IN ('top_companies', 'top_skills')
+                 THEN CASE WHEN has_n THEN first_n ELSE 5 END END AS INTEGER) AS n
+FROM c WHERE p IS NOT NULL
+UNION ALL
+SELECT question_id, 'exam', e,
+       CASE WHEN e = 'top_subjects' THEN CASE WHEN has_n THEN first_n ELSE 3 END END
+FROM c WHERE e IS NOT NULL
+UNION ALL
+SELECT question_id, 'faculty', f,
+       CASE WHEN f IN ('top_faculty', 'top_courses')
+            THEN CASE WHEN has_n THEN first_n ELSE 3 END END
+FROM c WHERE f IS NOT NULL"""
+
+# Highlights -------------------------------------------------------------------
+
+
+def _fact(fact: str, sql: str, key: str | None, value: str, rank: str | None = None,
+          where: str | None = None) -> str:
+    k = f"CAST({key} AS VARCHAR)" if key else "CAST(NULL AS VARCHAR)"
+    r = f"CAST({rank} AS INTEGER)" if rank else "CAST(NULL AS INTEGER)"
+    w = f" WHERE {where}" if where else ""
+    return (f"SELECT '{fact}' AS fact, {k} AS key, CAST({value} AS DOUBLE) AS value, {r} AS rank "
+            f"FROM ({sql}){w}")
+
+
+EXAM_HIGHLIGHTS = "\nUNION ALL\n".join([
+    _fact("avg_mark", EXAM_OVERALL_AVG_MARK, None, "avg_mark"),
+    _fact("grade_count", EXAM_GRADE_DISTRIBUTION, "grade", "n"),
+    _fact("exam_type_avg", EXAM_MARKS_BY_EXAM_TYPE, "exam_category", "avg_mark"),
+    _fact("year_avg", EXAM_MARKS_BY_YEAR, "year", "avg_mark"),
+    _fact("department_avg", EXAM_MARKS_BY_DEPARTMENT, "department", "avg_mark"),
+    _fact("modal_grade", EXAM_MODAL_GRADE, "grade", "n"),
+    _fact("best_department", EXAM_DEPARTMENT_EXTREMES, "best_department", "best_avg_mark"),
+    _fact("worst_department", EXAM_DEPARTMENT_EXTREMES, "worst_department", "worst_avg_mark"),
+    _fact("top_subject", EXAM_TOP_SUBJECTS, "subject", "avg_mark", "rank", "rank <= 3"),
+])
+
+PLACEMENT_HIGHLIGHTS = "\nUNION ALL\n".join([
+    _fact("placement_rate", PLACEMENT_OVERALL_RATE, None, "rtrim(rate_text, '%')"),
+    _fact("avg_package", PLACEMENT_OVERALL_AVG_PACKAGE, None, "avg_package"),
+    _fact("department_rate", PLACEMENT_RATE_BY_DEPARTMENT, "department", "rate"),
+    _fact("department_package", PACKAGE_BY_DEPARTMENT, "department", "avg_package"),
+    _fact("cgpa_band_count", CGPA_DISTRIBUTION, "band", "n"),
+    _fact("cgpa_by_status", CGPA_BY_PLACEMENT, "status", "avg_cgpa"),
+    _fact("best_rate_department", PLACEMENT_DEPARTMENT_EXTREMES, "best_rate_department",
+          "best_rate", where="best_rate_department IS NOT NULL"),
+    _fact("best_package_department", PLACEMENT_DEPARTMENT_EXTREMES, "best_package_department",
+          "best_package", where="best_package_department IS NOT NULL"),
+    _fact("top_company", TOP_COMPANIES, "company", "n", "rank", "rank <= 3"),
+    _fact("top_skill", TOP_SKILLS, "skill", "n", "rank", "rank <= 3"),
+])
+
+FACULTY_HIGHLIGHTS = "\nUNION ALL\n".join([
+    _fact("avg_rating", REVIEW_OVERALL_AVG_RATING, None, "avg_rating"),
+    _fact("rating_count", RATING_DISTRIBUTION, "rating_bucket", "n"),
+    _fact("modal_rating", MODAL_RATING, "rating_bucket", "n"),
+    _fact("department_rating", RATING_BY_DEPARTMENT, "department", "avg_rating"),
+    _fact("study_year_rating", RATING_BY_STUDY_YEAR, "study_year", "avg_rating"),
+    _fact("best_department", REVIEW_DEPARTMENT_EXTREMES, "best_department", "best_avg_rating"),
+    _fact("worst_department", REVIEW_DEPARTMENT_EXTREMES, "worst_department",
+          "worst_avg_rating"),
+    _fact("top_faculty", TOP_FACULTY, "faculty", "avg_rating", "rank", "rank <= 3"),
+    _fact("top_course", TOP_COURSES, "course", "avg_rating", "rank", "rank <= 3"),
+])
+
 # Query name -> reference SQL.
 METRIC_SQL = {
     "exam_overall_avg_mark": EXAM_OVERALL_AVG_MARK,
@@ -485,4 +584,8 @@ METRIC_SQL = {
     "department_vs_overall": DEPARTMENT_VS_OVERALL,
     "load_shape_report": LOAD_SHAPE_REPORT,
     "repeated_row_audit": REPEATED_ROW_AUDIT,
+    "classify_questions": CLASSIFY_QUESTIONS,
+    "exam_highlights": EXAM_HIGHLIGHTS,
+    "placement_highlights": PLACEMENT_HIGHLIGHTS,
+    "faculty_highlights": FACULTY_HIGHLIGHTS,
 }
