@@ -18,7 +18,13 @@ SECTIONS = {"exam": "exam_data", "placement": "placement_data", "faculty": "facu
 
 
 def extra_metrics(e_fx: DataFrame, p_fx: DataFrame, r_fx: DataFrame) -> DataFrame:
-    """Report metrics beyond the lookup table: pass rate, modes, extremes, CGPA views."""
+    """Report metrics beyond the lookup table: pass rate, modes, extremes, CGPA views.
+
+    Only metrics with a bounded number of rows go into the document (KPIs,
+    fixed domains, per-department and per-period breakdowns, top-k lists);
+    tables that grow with the data, such as marks per subject or counts per
+    company, stay tables of their own.
+    """
     e_ext = exams.department_extremes(e_fx)
     p_ext = placements.department_extremes(p_fx)
     r_ext = faculty.department_extremes(r_fx)
@@ -30,8 +36,6 @@ def extra_metrics(e_fx: DataFrame, p_fx: DataFrame, r_fx: DataFrame) -> DataFram
         M._long(exams.modal_grade(e_fx), "exam", "exam_modal_grade", "grade", "n"),
         M._long(e_ext, "exam", "exam_best_department", "best_department", "best_avg_mark"),
         M._long(e_ext, "exam", "exam_worst_department", "worst_department", "worst_avg_mark"),
-        M._long(exams.marks_by_subject(e_fx), "exam", "exam_marks_by_subject", "subject",
-                "avg_mark"),
         M._long(rate.select((F.col("n_placed") * 100.0 / F.col("n")).alias("pct")),
                 "placement", "placement_overall_rate", None, "pct"),
         M._long(p_ext.filter(F.col("best_rate_department").isNotNull()), "placement",
