@@ -79,10 +79,10 @@ def report_document(e_fx: DataFrame, p_fx: DataFrame, r_fx: DataFrame,
     ])
     fields = [F.col(name) for name in SECTIONS.values()]
     if status is not None:
+        # One map value for the whole document, read as a scalar subquery.
         status_map = status.agg(F.map_from_entries(F.collect_list(F.struct(
-            F.concat_ws(".", "dataset", "metric"), "status"))).alias("status"))
-        one = one.join(status_map)
-        fields.append(F.col("status"))
+            F.concat_ws(".", "dataset", "metric"), "status")))).scalar()
+        fields.append(status_map.alias("status"))
     return one.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
                       .alias("document"))
 

@@ -35,3 +35,17 @@ def test_metric_table_scans_each_table_once(spark, small_dir):
     plan = plan_of(df)
     assert "FileScan parquet" not in plan
     assert plan.count("ExistingRDD") >= 3
+
+
+def test_no_nested_loop_or_cartesian_joins(spark, small_dir):
+    from campus_analytics.operators import quality
+    from campus_analytics.plans import report
+    from campus_analytics.sources import tables as T
+
+    doc = report.report_document(*jobs._all_facts(spark, small_dir),
+                                 status=quality.validate_all(*T.read_records(spark, small_dir)))
+    frames = [doc] + [getattr(jobs, name)(spark, small_dir) for name in METRIC_JOBS]
+    frames.append(jobs.lookup_question_metrics(spark, small_dir))
+    for df in frames:
+        plan = plan_of(df)
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
