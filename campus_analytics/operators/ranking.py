@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campus_analytics.functions.expressions import trailing_number
+from campus_analytics.sources.tables import materialize
 
 
 def complete_domain(
@@ -79,6 +80,22 @@ def numbered(df: DataFrame, order: list[Column], name: str = "position") -> Data
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def number_rows(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
+    """Number the rows of a table of any size 1, 2, ... in ``order``, which must not leave ties.
+
+    A range sort puts the rows in order over many tasks. Each task numbers its
+    own rows, and only the row counts per task are summed up in one place.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"))
+    # The ranges come from a sample, so the numbered rows must not be computed twice.
+    ranged = materialize(ranged)
+    parts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("_part", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return ranged.join(parts, "_part").withColumn(name, F.col("_row") + F.col("_shift")).drop("_part", "_row", "_shift")
+
+
 def order_breakdown(df: DataFrame, key: str, value: str, by: str = "value") -> DataFrame:
     """Number a breakdown's rows: by value descending (ties by key) or by key ascending."""
     if by == "value":
