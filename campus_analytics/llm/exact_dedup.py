@@ -33,6 +33,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A store is closed after its task, so that few of them are open at a time.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
