@@ -12,9 +12,11 @@ their sets have a Jaccard similarity of 0.75 or more.
    deals a band of any size over many tasks, and the number of pairs grows with
    the number of documents, not with the square of a group.
 4. Pairs are dropped by an estimate of their similarity from the registers,
-   corrected for chance collisions; the rest are confirmed on full sets.
-5. Links join documents into components. Then wider neighbourhoods are searched
-   for pairs whose components still differ, until none brings a new link.
+   corrected for chance collisions.
+5. The most similar pair of each document is confirmed on full sets first. These
+   links join most copies into components; of the other pairs, only those between
+   different components can still change the result, and all of them are
+   confirmed next.
 
 Defined results for odd input: a text without words (null, empty, blank) has no
 shingles and is linked with nothing; a text of fewer than five words is one
@@ -25,6 +27,7 @@ and kept; an empty table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,8 +44,8 @@ SIMILARITY = 75  # percent
 BUCKETS = 128
 MANTISSA = 10
 BAND = 4                   # registers per band
-NEIGHBOURS = (4, 32)       # per band, in the first search and in all later ones
-LEAST_ESTIMATE = 0.5       # six standard errors below the similarity asked for
+NEIGHBOURS = 8             # on either side of a document in each band
+LEAST_ESTIMATE = 0.6       # four standard errors below the similarity asked for
 CHANCE = 2.0 ** -MANTISSA / 3  # that registers of different sets agree
 
 _BITS = BUCKETS.bit_length() - 1
@@ -132,28 +135,28 @@ def _bands(classes: DataFrame) -> DataFrame:
     return classes.select("doc_id", "sketch").mapInPandas(banded, "band long, follows long, doc_id long")
 
 
-def _neighbours(bands: DataFrame, reach: int) -> DataFrame:
-    """Different pairs (a, b), a < b, within ``reach`` rows of a band and with different components."""
+def _neighbours(bands: DataFrame) -> DataFrame:
+    """Different pairs (a, b), a < b, of documents that are close in the order of a band."""
 
     def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tail = None
         for batch in batches:
             new = len(batch)
             rows = batch if tail is None else pd.concat([tail, batch], ignore_index=True)
-            band, doc, part = (rows[c].to_numpy() for c in ("band", "doc_id", "component"))
+            band, doc = rows["band"].to_numpy(), rows["doc_id"].to_numpy()
             found = []
-            for step in range(1, min(reach, len(rows) - 1) + 1):
+            for step in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
                 later = np.arange(max(step, len(rows) - new), len(rows))
-                later = later[(band[later] == band[later - step]) & (part[later] != part[later - step])]
+                later = later[(band[later] == band[later - step]) & (doc[later] != doc[later - step])]
                 found.append(np.stack([doc[later - step], doc[later]]))
             if found:
                 pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
                 yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
-            tail = rows.iloc[-reach:]
+            tail = rows.iloc[-NEIGHBOURS:]
 
     order = ["band", "follows", "doc_id"]
     ordered = bands.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.select("band", "doc_id", "component").mapInPandas(paired, "a long, b long").distinct()
+    return ordered.select("band", "doc_id").mapInPandas(paired, "a long, b long").distinct()
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -168,9 +171,11 @@ def _estimates(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
-    def similar(x: bytes, y: bytes) -> bool:
-        one, other = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        both = np.concatenate([one, other])
+    """Whether the full shingle sets of two texts are similar enough."""
+    sets = lru_cache(maxsize=64)(shingles)
+
+    def similar(one: str, other: str) -> bool:
+        both = np.concatenate([sets(one), sets(other)])
         both.sort()
         shared = int((both[1:] == both[:-1]).sum())
         return 100 * shared >= SIMILARITY * (len(both) - shared)
@@ -178,17 +183,6 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([similar(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
 
-def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The shingle sets of some documents, as the bytes of their sorted hashes."""
-
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingles(t).tobytes() for t in batch["text"]]})
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.join(ids, "doc_id", "left_semi").mapInPandas(hashed, "doc_id long, shingles binary")
-
-
 def find_near_copies(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -201,29 +195,31 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     classes = stored(known.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")),
                      f"{folder}/classes")
     bands = stored(_bands(classes), f"{folder}/bands")
-    components = classes.select("doc_id", F.col("doc_id").alias("component")).distinct()
-    links, search = None, 0
-    while True:
-        labelled = bands.join(components, "doc_id") if links is not None else bands.withColumn("component", F.col("doc_id"))
-        pairs = _neighbours(labelled, NEIGHBOURS[min(search, len(NEIGHBOURS) - 1)])
-        likely = _with_both(pairs, classes, "sketch").where(
-            F.pandas_udf(_estimates, "double")("sketch_a", "sketch_b") >= LEAST_ESTIMATE).select("a", "b")
-        likely = stored(likely, f"{folder}/likely-{search}")
-        ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        found = _with_both(likely, _full_sets(docs, ids), "shingles").where(
-            F.pandas_udf(_linked, "boolean")("shingles_a", "shingles_b")).select("a", "b")
-        found = stored(found, f"{folder}/links-{search}")
-        if search and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        joined = connected_components(links, f"{folder}/components-{search}")
-        components = stored(
-            classes.select("doc_id").distinct().join(joined, "doc_id", "left")
-            .select("doc_id", F.coalesce("component", "doc_id").alias("component")), f"{folder}/labels-{search}")
-        search += 1
-
-    of_class = classes.join(components, "doc_id").select("set_digest", "component")
-    component = F.coalesce("component", "doc_id")
+    estimated = _with_both(_neighbours(bands), classes, "sketch").select(
+        "a", "b", F.pandas_udf(_estimates, "double")("sketch_a", "sketch_b").alias("estimate"))
+    likely = stored(estimated.where(F.col("estimate") >= LEAST_ESTIMATE), f"{folder}/likely")
+
+    ends = likely.select(F.explode(F.array("a", "b")).alias("doc_id"), "a", "b", "estimate")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = stored(texts.join(ends.select("doc_id").distinct(), "doc_id", "left_semi"), f"{folder}/texts")
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        checked = _with_both(pairs, texts, "text").where(F.pandas_udf(_linked, "boolean")("text_a", "text_b"))
+        return stored(checked.select("a", "b"), f"{folder}/{name}")
+
+    best = ends.groupBy("doc_id").agg(F.max_by(F.struct("a", "b"), F.struct("estimate", "a", "b")).alias("pair"))
+    links = confirmed(best.select("pair.*").distinct(), "first-links")
+    components = connected_components(links, f"{folder}/first-components")
+    apart = likely.select("a", "b")
+    for end in ("a", "b"):
+        apart = apart.join(components.select(F.col("doc_id").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+    apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+    links = links.union(confirmed(apart, "later-links"))
+    components = connected_components(links, f"{folder}/components")
+
+    of_class = classes.join(components, "doc_id", "left").select(
+        "set_digest", F.col("doc_id").alias("class_id"), "component")
+    component = F.coalesce("component", "class_id", "doc_id")
     return sketches.join(of_class, "set_digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
