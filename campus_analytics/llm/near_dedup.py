@@ -27,7 +27,7 @@ and kept; an empty table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -46,6 +46,7 @@ MANTISSA = 10
 BAND = 4                   # registers per band
 NEIGHBOURS = 8             # on either side of a document in each band
 LEAST_ESTIMATE = 0.6       # four standard errors below the similarity asked for
+BROADCAST_IDS = 1_000_000  # ids sent to all tasks (8 MB); more are joined by a shuffle
 CHANCE = 2.0 ** -MANTISSA / 3  # that registers of different sets agree
 
 _BITS = BUCKETS.bit_length() - 1
@@ -199,16 +200,22 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
         "a", "b", F.pandas_udf(_estimates, "double")("sketch_a", "sketch_b").alias("estimate"))
     likely = stored(estimated.where(F.col("estimate") >= LEAST_ESTIMATE), f"{folder}/likely")
 
-    ends = likely.select(F.explode(F.array("a", "b")).alias("doc_id"), "a", "b", "estimate")
+    # The most similar pair of each document, from what it has as first and as second.
+    best = reduce(DataFrame.union, [
+        likely.groupBy(F.col(end).alias("doc_id")).agg(F.max(F.struct("estimate", "a", "b")).alias("pair"))
+        for end in ("a", "b")])
+    best = stored(best.groupBy("doc_id").agg(F.max("pair").alias("pair")), f"{folder}/best")
+    ids = best.select("doc_id")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = stored(texts.join(ends.select("doc_id").distinct(), "doc_id", "left_semi"), f"{folder}/texts")
+    texts = stored(texts.join(ids, "doc_id", "left_semi"), f"{folder}/texts")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         checked = _with_both(pairs, texts, "text").where(F.pandas_udf(_linked, "boolean")("text_a", "text_b"))
         return stored(checked.select("a", "b"), f"{folder}/{name}")
 
-    best = ends.groupBy("doc_id").agg(F.max_by(F.struct("a", "b"), F.struct("estimate", "a", "b")).alias("pair"))
-    links = confirmed(best.select("pair.*").distinct(), "first-links")
+    links = confirmed(best.select("pair.a", "pair.b").distinct(), "first-links")
     components = connected_components(links, f"{folder}/first-components")
     apart = likely.select("a", "b")
     for end in ("a", "b"):

@@ -42,6 +42,7 @@ TWO_LABEL_SUFFIXES = (
 
 BLOCK_ABOVE = 0.5   # bad share beyond which a host is blocked
 BOUND_SIGMAS = 1.64  # one-sided 95 % bound
+LIKE_MOST = 0.2      # correlation taken at most, so that a single bad page blocks no host
 LEVELS = ("suffix", "domain", "host")
 
 
@@ -89,7 +90,7 @@ def _prior_strength(groups: DataFrame) -> float:
     sums = groups.agg(F.sum(F.pow(F.col("bad") - n * p, 2) - spread), F.sum((n - 1) * spread)).first()
     if not sums[1]:
         return 10.0
-    r = min(max(sums[0] / sums[1], 0.001), 0.9)
+    r = min(max(sums[0] / sums[1], 0.001), LIKE_MOST)
     return (1 - r) / r
 
 
