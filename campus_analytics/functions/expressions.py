@@ -48,10 +48,11 @@ CGPA_BANDS = (("< 7", 0.0, 7.0), ("7-8", 7.0, 8.0), ("8-9", 8.0, 9.0), ("9+", 9.
 
 # Date layouts accepted for an exam date, tried in this order, each with the
 # shape a text must have before it is parsed (parsing a text of the wrong
-# shape fails slowly, so the cheap shape test comes first).
+# shape fails slowly, so the cheap shape test comes first). An ISO date may have
+# a time behind it, with or without seconds and their fraction.
 EXAM_DATE_FORMATS = (
-    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                   r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]{1,9})?)?)?$"),
     ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
 )
 
@@ -169,7 +170,7 @@ def exam_year(date: Column | str, formats=EXAM_DATE_FORMATS) -> Column:
     expr = None
     for fmt, shape in formats:
         cond = date.rlike(shape)
-        value = F.year(F.try_to_timestamp(date, F.lit(fmt)))
+        value = F.year(F.try_to_timestamp(F.substring(date, 1, 10), F.lit(fmt)))
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return expr.cast("int")
 

@@ -62,17 +62,20 @@ OPTIONAL_METRICS = {
     "exam": {
         "exam_top_subjects": "subjects",
         "exam_marks_by_subject": "subjects",
+        "exam_marks_by_department": "department",
     },
     "placement": {
         "company_counts": "company",
         "top_companies": "company",
         "skill_counts": "skills",
         "top_skills": "skills",
+        "placement_rate_by_department": "department",
     },
     "faculty": {
         "rating_by_department": "department",
         "rating_by_semester": "semester",
         "rating_by_study_year": "student_year",
+        "study_year_trend": "student_year",
         "rating_by_faculty": "faculty",
         "top_faculty": "faculty",
         "rating_by_course": "course_taught",
@@ -80,12 +83,15 @@ OPTIONAL_METRICS = {
     },
 }
 
+# Columns that count only where the student was placed.
+PLACED_ONLY = ("company", "skills")
+
 # Metrics that need only the required columns, per dataset.
 CORE_METRICS = {
-    "exam": ("exam_overall_avg_mark", "exam_marks_by_department", "exam_grade_distribution",
-             "exam_marks_by_exam_type", "exam_marks_by_year", "exam_pass_rate"),
+    "exam": ("exam_overall_avg_mark", "exam_modal_grade", "exam_grade_distribution",
+             "exam_marks_by_exam_type", "exam_marks_by_year", "exam_year_trend", "exam_pass_rate"),
     "placement": ("placement_overall_rate", "placement_overall_avg_package",
-                  "placement_rate_by_department", "package_by_department",
+                  "placement_rate_all_rows", "package_by_department", "cgpa_extent", "cgpa_package_points",
                   "cgpa_distribution", "cgpa_by_placement", "gender_placement"),
     "faculty": ("review_overall_avg_rating", "rating_distribution", "modal_rating"),
 }
@@ -96,23 +102,26 @@ def validate(raw: DataFrame, dataset: str) -> DataFrame:
 
     Tests, in order: the table is empty ('empty_table'), a required column is
     missing ('missing_column'), no row survives cleaning ('no_clean_rows').
-    A metric whose optional column is missing or null in every clean row is
-    'missing_optional_column'; the exam year series needs a parseable date
-    ('no_parseable_date'); company and skill lists need a placed row
-    ('nobody_placed'). Otherwise 'ok'. All counts come from one pass over the
+    Company and skill lists need a placed row ('nobody_placed'). A metric whose
+    own column is missing, or null in every row it reads, is
+    'missing_optional_column'; the exam year series need a parseable date
+    ('no_parseable_date'). Otherwise 'ok'. All counts come from one pass over the
     raw table.
     """
     metrics = list(CORE_METRICS[dataset]) + list(OPTIONAL_METRICS[dataset])
     missing = [c for c in cleaning.REQUIRED_COLUMNS[dataset] if c not in raw.columns]
     if missing:
-        rows = [(dataset, m, "missing_column", ", ".join(missing)) for m in metrics]
-        return raw.sparkSession.createDataFrame(
-            rows, "dataset string, metric string, status string, detail string")
+        status = F.when(F.col("n_rows") == 0, "empty_table").otherwise("missing_column")
+        return raw.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(dataset).alias("dataset"), F.explode(F.array(*map(F.lit, metrics))).alias("metric"),
+            status.alias("status"), F.lit(", ".join(missing)).alias("detail"))
     keep = _keep_condition(dataset)
     optional_cols = sorted(set(OPTIONAL_METRICS[dataset].values()))
     aggs = [F.count(F.lit(1)).alias("n_rows"), F.count_if(keep).alias("n_clean")]
     for c in optional_cols:
         present = X.null_tokens(F.col(c)).isNotNull() if c in raw.columns else F.lit(False)
+        if c in PLACED_ONLY:
+            present = present & (X.placed_flag(X.null_tokens("placement")) == 1)
         aggs.append(F.count_if(keep & present).alias(f"n_{c}"))
     if dataset == "exam":
         year = X.exam_year(X.null_tokens("date"))
@@ -129,10 +138,10 @@ def validate(raw: DataFrame, dataset: str) -> DataFrame:
         )
         col = OPTIONAL_METRICS[dataset].get(metric)
         if col is not None:
-            base = base.when(F.col(f"n_{col}") == 0, F.lit("missing_optional_column"))
-            if dataset == "placement":
+            if col in PLACED_ONLY:
                 base = base.when(F.col("n_placed") == 0, F.lit("nobody_placed"))
-        if metric == "exam_marks_by_year":
+            base = base.when(F.col(f"n_{col}") == 0, F.lit("missing_optional_column"))
+        if metric in ("exam_marks_by_year", "exam_year_trend"):
             base = base.when(F.col("n_year") == 0, F.lit("no_parseable_date"))
         detail = F.lit(col) if col is not None else F.lit(None).cast("string")
         return F.struct(F.lit(metric).alias("metric"), base.otherwise(F.lit("ok")).alias("status"),

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campus_analytics.operators.ranking import top_k
+from campus_analytics.sources.tables import materialize
 
 SUMMARY_SCHEMA = "token string, lower long, err long, total long"
 
@@ -69,7 +70,8 @@ def approx_top_tokens(tokens: DataFrame, n: int = 10, epsilon: float = 0.001) ->
     ``T`` occurrences in total.
     """
     k = max(math.ceil(1.0 / epsilon), n)
-    summaries = tokens.select("token").mapInPandas(misra_gries(k), SUMMARY_SCHEMA)
+    # At most k + 1 rows per task; both the counts and their error are read from them.
+    summaries = materialize(tokens.select("token").mapInPandas(misra_gries(k), SUMMARY_SCHEMA))
     merged = summaries.groupBy("token").agg(
         F.sum("lower").alias("lower"), F.sum("err").alias("err")
     )

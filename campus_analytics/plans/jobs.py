@@ -293,9 +293,8 @@ def metric_long_table(spark, data_dir):
 
 
 def build_metric_table(spark, data_dir):
-    """Compute the metric table, write it (replacing the previous one) and return it."""
-    path = T.output_root(spark) + "/metric_table"
-    return T.write_and_reload(spark, metric_long_table(spark, data_dir), path)
+    """Compute the metric table, write it and return it; it is then the latest ``metric_table``."""
+    return T.write_result(spark, metric_long_table(spark, data_dir), "metric_table")
 
 
 # Questions -------------------------------------------------------------------
@@ -336,18 +335,15 @@ def answer_questions(spark, data_dir):
     """Answer every question and write the answers table; returns what was written."""
     qs, known, src = _question_inputs(spark, data_dir)
     answers = questions.answer_all(qs, known, src)
-    return T.write_and_reload(spark, answers, T.output_root(spark) + "/answers")
+    return T.write_result(spark, answers, "answers")
 
 
 # Loading, uploads and quality --------------------------------------------------
 
 def _load(spark, data_dir, table, dataset, clean, name):
     raw = T.read_table(spark, data_dir, table)
-    path = T.output_root(spark) + f"/clean/{name}"
-    written = T.write_and_reload(spark, clean(raw), path)
-    # The drop report: raw rows against rows written, from Parquet metadata.
-    report = cleaning.dropped_counts(raw, dataset)
-    T.write_table(report.coalesce(1), path + "_load_report")
+    written = T.write_result(spark, clean(raw), f"clean/{name}")
+    T.write_result(spark, cleaning.dropped_counts(raw, dataset).coalesce(1), f"clean/{name}_load_report")
     return written
 
 
@@ -375,8 +371,7 @@ def upload_load_status(spark, data_dir):
 def conform_uploads(spark, data_dir):
     """Conform readable uploaded files, write the records per dataset and return them."""
     conformed = uploads.conform(T.read_table(spark, data_dir, T.UPLOAD_TABLE))
-    path = T.output_root(spark) + "/conformed_uploads"
-    return T.write_and_reload(spark, conformed, path, partition_by=["dataset"]).select(
+    return T.write_result(spark, conformed, "conformed_uploads", partition_by=["dataset"]).select(
         "file_name", "dataset", "row_no", "fields"
     )
 
@@ -400,7 +395,7 @@ def build_report_document(spark, data_dir):
     """Compute the JSON report, write it as one text file and return it."""
     doc = report.report_document(*_all_facts(spark, data_dir),
                                  status=quality.validate_all(*T.read_records(spark, data_dir)))
-    path = T.output_root(spark) + "/report"
+    path = T.fresh_output_dir(spark, "report")
     report.write_document(doc, path)
     return spark.read.text(path).withColumnRenamed("value", "document")
 

@@ -20,12 +20,14 @@ Steps:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campus_analytics.functions import expressions as X
 from campus_analytics.operators import exams, faculty, placements
+from campus_analytics.operators.ranking import number_rows
 
 # Intent rules: per domain, in priority order, the intent and the substrings
 # of the lower-cased text that trigger it. For avg_rating both groups must
@@ -60,8 +62,11 @@ SINGLE_INTENTS = tuple(i.name for i in INTENTS if i.default_n is None)
 # Most subjects a top_subjects answer lists, however many are asked for.
 MAX_TOP_SUBJECTS = 5
 
-# Rows of ranked list entries that may be broadcast to every task.
-LIST_BROADCAST_ROWS = 1_000_000
+# Ranks per block: a list and its entries meet block by block.
+RANKS_PER_BLOCK = 1000
+
+# Longer lists than any ranking has are read as this length.
+LONGEST_LIST = 2**31 - 1
 
 _TOP_N = r"(?U)top\s+([0-9]+)"
 
@@ -104,7 +109,8 @@ def classify_text(texts: DataFrame, text_col: str = "question") -> DataFrame:
             if it.default_n is None:
                 n = F.lit(None).cast("int")
             else:
-                n = F.when(first_n != "", first_n.try_cast("int")).otherwise(F.lit(it.default_n))
+                asked = F.coalesce(F.least(first_n.try_cast("bigint"), F.lit(LONGEST_LIST)), F.lit(LONGEST_LIST))
+                n = F.when(first_n != "", asked.cast("int")).otherwise(F.lit(it.default_n))
             value = F.struct(F.lit(domain).alias("domain"), F.lit(it.name).alias("intent"),
                              n.alias("n"))
             chosen = F.when(cond, value) if chosen is None else chosen.when(cond, value)
@@ -255,18 +261,8 @@ def single_values(src: Sources) -> DataFrame:
     return out
 
 
-def _ranked(df: DataFrame, key: str, value: str, limit: int) -> DataFrame:
-    order = [F.col(value).desc(), F.col(key).asc()]
-    top = df.orderBy(*order).limit(limit)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        F.col(key).cast("string").alias("key"),
-        F.col(value).cast("double").alias("value"),
-    )
-
-
-def list_entries(src: Sources, lengths: dict[str, int]) -> DataFrame:
-    """(intent, rank, key, value): the first ``lengths[intent]`` entries of each ranking."""
+def list_entries(src: Sources) -> DataFrame:
+    """(intent, rank, key, value): all entries of each ranking."""
     sources = {
         "top_companies": (placements.company_counts(src.placement), "company", "n"),
         "top_skills": (placements.skill_counts(src.placement), "skill", "n"),
@@ -275,16 +271,14 @@ def list_entries(src: Sources, lengths: dict[str, int]) -> DataFrame:
         "top_faculty": (faculty.rating_by_faculty(src.faculty), "faculty", "avg_rating"),
         "top_courses": (faculty.rating_by_course(src.faculty), "course", "avg_rating"),
     }
-    parts = []
-    for intent, (df, key, value) in sources.items():
-        limit = max(int(lengths.get(intent, 0) or 0), 1)
-        if intent == "top_subjects":
-            limit = min(limit, MAX_TOP_SUBJECTS)
-        parts.append(_ranked(df, key, value, limit).select(F.lit(intent).alias("intent"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    entries = reduce(DataFrame.unionByName, [
+        df.select(F.lit(intent).alias("intent"), F.col(key).cast("string").alias("key"),
+                  F.col(value).cast("double").alias("value"))
+        for intent, (df, key, value) in sources.items()])
+    numbered = number_rows(entries, F.col("intent"), F.col("value").desc(), F.col("key"))
+    first = numbered.groupBy("intent").agg(F.min("position").alias("first"))
+    return numbered.join(first, "intent").select(
+        "intent", (F.col("position") - F.col("first") + 1).cast("int").alias("rank"), "key", "value")
 
 
 LOOKUP_COLUMNS = ("domain", "intent", "key", "value", "rank", "status")
@@ -321,39 +315,17 @@ def lookup_text(labels: DataFrame, tags: DataFrame, src: Sources,
     lists = tagged.filter(F.col("intent").isin(*LIST_INTENTS)).select(
         text_col, "domain", "intent", "n"
     )
-    # The longest list each intent is asked for: a handful of numbers.
-    lengths = {r["intent"]: r["n"] for r in lists.groupBy("intent").agg(F.max("n").alias("n"))
-               .collect()}
-    entries = list_entries(src, lengths)
-    total = sum(max(int(v or 0), 1) for v in lengths.values())
-    if total <= LIST_BROADCAST_ROWS:
-        matched = lists.join(
-            F.broadcast(entries),
-            (lists["intent"] == entries["intent"]) & (entries["rank"] <= lists["n"]),
-            "left",
-        )
-    else:
-        wanted = lists.select("*", F.explode(F.sequence(F.lit(1), F.greatest("n", F.lit(1))))
-                              .alias("want"))
-        wanted = wanted.filter(F.col("want") <= F.col("n"))
-        matched = wanted.join(
-            entries,
-            (wanted["intent"] == entries["intent"]) & (wanted["want"] == entries["rank"]),
-            "left",
-        )
-    has_any = entries.groupBy(F.col("intent").alias("_i")).agg(F.count(F.lit(1)).alias("_c"))
-    list_rows = matched.select(
-        lists[text_col], "domain", lists["intent"], entries["key"], entries["value"],
-        entries["rank"],
-    )
-    list_rows = list_rows.join(has_any, list_rows["intent"] == has_any["_i"], "left")
-    list_rows = list_rows.filter(F.col("rank").isNotNull() | F.col("_c").isNull()).select(
-        text_col, "domain", "intent",
-        F.when(F.col("_c").isNotNull(), F.col("key")).alias("key"),
-        F.when(F.col("_c").isNotNull(), F.col("value")).alias("value"),
-        F.when(F.col("_c").isNotNull(), F.col("rank")).alias("rank"),
-        F.when(F.col("_c").isNotNull(), "ok").otherwise("unavailable").alias("status"),
-    )
+    entries = list_entries(src)
+    lists = lists.join(entries.groupBy("intent").agg(F.max("rank").alias("size")), "intent", "left")
+    block = lambda rank: F.floor((rank - 1) / RANKS_PER_BLOCK)
+    wanted = lists.filter("n > 0 and size is not null").withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), block(F.least("n", "size")))))
+    matched = wanted.join(entries.withColumn("block", block(F.col("rank"))), ["intent", "block"]).filter("rank <= n")
+    list_rows = matched.select(text_col, "domain", "intent", "key", "value", "rank", F.lit("ok").alias("status"))
+    without = lists.filter("size is null").select(
+        text_col, "domain", "intent", F.lit(None).cast("string").alias("key"), F.lit(None).cast("double").alias("value"),
+        F.lit(None).cast("int").alias("rank"), F.lit("unavailable").alias("status"))
+    list_rows = list_rows.unionByName(without)
     return single_rows.unionByName(list_rows)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +55,27 @@ def output_root(spark: SparkSession) -> str:
 
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job under the output root."""
-    return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex}"
+    started = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
+    return f"{output_root(spark)}/{name}/run-{started}-{uuid.uuid4().hex[:8]}"
+
+
+def write_result(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a result table to a folder of its own and return the written rows.
+
+    Earlier results stay as they are, so whoever reads them can go on, and a
+    write that fails changes nothing. ``latest_result`` finds the newest one.
+    """
+    return write_and_reload(spark, df, fresh_output_dir(spark, name), partition_by)
+
+
+def latest_result(spark: SparkSession, name: str) -> DataFrame:
+    """The newest result that was written completely under ``name``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{output_root(spark)}/{name}/run-*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
+    complete = sorted(str(f.getPath().getParent()) for f in files or [])
+    if not complete:
+        raise FileNotFoundError(f"no result {name} under {output_root(spark)}")
+    return spark.read.parquet(complete[-1])
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
