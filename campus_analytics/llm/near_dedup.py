@@ -8,15 +8,14 @@ their sets have a Jaccard similarity of 0.75 or more.
 2. Documents with equal sets form one class; only its smallest doc_id goes on.
 3. Four registers at a time form a band. All bands are sorted by band and then
    by the registers that follow, so documents that agree for longest are
-   neighbours, and each is paired with a few neighbours in its band. Sorting
-   deals a band of any size over many tasks, and the number of pairs grows with
-   the number of documents, not with the square of a group.
+   neighbours, and each is paired with neighbours in its band. Sorting deals a
+   band of any size over many tasks, and the number of pairs grows with the
+   number of documents, not with the square of a group.
 4. Pairs are dropped by an estimate of their similarity from the registers,
-   corrected for chance collisions.
-5. The most similar pair of each document is confirmed on full sets first. These
-   links join most copies into components; of the other pairs, only those between
-   different components can still change the result, and all of them are
-   confirmed next.
+   corrected for chance collisions. All others are confirmed on full sets.
+5. Steps 3 and 4 run twice. The first pass pairs next neighbours only, which
+   joins most copies into components. The second pass looks further, but only at
+   pairs between different components: no other pair can change the result.
 
 Defined results for odd input: a text without words (null, empty, blank) has no
 shingles and is linked with nothing; a text of fewer than five words is one
@@ -44,7 +43,7 @@ SIMILARITY = 75  # percent
 BUCKETS = 128
 MANTISSA = 10
 BAND = 4                   # registers per band
-NEIGHBOURS = 8             # on either side of a document in each band
+REACHES = (1, 8)           # neighbours on either side of a document in each band, by pass
 LEAST_ESTIMATE = 0.6       # four standard errors below the similarity asked for
 BROADCAST_IDS = 1_000_000  # ids sent to all tasks (8 MB); more are joined by a shuffle
 CHANCE = 2.0 ** -MANTISSA / 3  # that registers of different sets agree
@@ -122,7 +121,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def _bands(classes: DataFrame) -> DataFrame:
-    """Rows (band, follows, doc_id); ``follows`` is the next band of the same sketch."""
+    """Rows (band, follows, doc_id, component); ``follows`` is the next band of the same sketch."""
 
     def banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -131,33 +130,35 @@ def _bands(classes: DataFrame) -> DataFrame:
                 keys = band_keys(np.frombuffer(b"".join(part["sketch"]), np.uint16).reshape(-1, BUCKETS))
                 yield pd.DataFrame({
                     "band": keys.ravel().view(np.int64), "follows": np.roll(keys, -1, axis=1).ravel().view(np.int64),
-                    "doc_id": np.repeat(part["doc_id"].to_numpy(), keys.shape[1])})
+                    "doc_id": np.repeat(part["doc_id"].to_numpy(), keys.shape[1]),
+                    "component": np.repeat(part["component"].to_numpy(), keys.shape[1])})
 
-    return classes.select("doc_id", "sketch").mapInPandas(banded, "band long, follows long, doc_id long")
+    return classes.select("doc_id", "component", "sketch").mapInPandas(
+        banded, "band long, follows long, doc_id long, component long")
 
 
-def _neighbours(bands: DataFrame) -> DataFrame:
-    """Different pairs (a, b), a < b, of documents that are close in the order of a band."""
+def _neighbours(bands: DataFrame, reach: int) -> DataFrame:
+    """Different pairs (a, b), a < b, of two components that are close in the order of a band."""
 
     def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tail = None
         for batch in batches:
             new = len(batch)
             rows = batch if tail is None else pd.concat([tail, batch], ignore_index=True)
-            band, doc = rows["band"].to_numpy(), rows["doc_id"].to_numpy()
+            band, doc, component = (rows[c].to_numpy() for c in ("band", "doc_id", "component"))
             found = []
-            for step in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
+            for step in range(1, min(reach, len(rows) - 1) + 1):
                 later = np.arange(max(step, len(rows) - new), len(rows))
-                later = later[(band[later] == band[later - step]) & (doc[later] != doc[later - step])]
+                later = later[(band[later] == band[later - step]) & (component[later] != component[later - step])]
                 found.append(np.stack([doc[later - step], doc[later]]))
             if found:
                 pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
                 yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
-            tail = rows.iloc[-NEIGHBOURS:]
+            tail = rows.iloc[-reach:]
 
     order = ["band", "follows", "doc_id"]
     ordered = bands.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.select("band", "doc_id").mapInPandas(paired, "a long, b long").distinct()
+    return ordered.select("band", "doc_id", "component").mapInPandas(paired, "a long, b long").distinct()
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -184,6 +185,14 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([similar(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
 
+def _texts_of(pairs: DataFrame, texts: DataFrame, path: str) -> DataFrame:
+    """The texts of all documents in ``pairs``, written to ``path``."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return stored(texts.join(ids, "doc_id", "left_semi"), path)
+
+
 def find_near_copies(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -195,34 +204,19 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     known = sketches.where("doc_id is not null and set_digest is not null")
     classes = stored(known.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")),
                      f"{folder}/classes")
-    bands = stored(_bands(classes), f"{folder}/bands")
-    estimated = _with_both(_neighbours(bands), classes, "sketch").select(
-        "a", "b", F.pandas_udf(_estimates, "double")("sketch_a", "sketch_b").alias("estimate"))
-    likely = stored(estimated.where(F.col("estimate") >= LEAST_ESTIMATE), f"{folder}/likely")
-
-    # The most similar pair of each document, from what it has as first and as second.
-    best = reduce(DataFrame.union, [
-        likely.groupBy(F.col(end).alias("doc_id")).agg(F.max(F.struct("estimate", "a", "b")).alias("pair"))
-        for end in ("a", "b")])
-    best = stored(best.groupBy("doc_id").agg(F.max("pair").alias("pair")), f"{folder}/best")
-    ids = best.select("doc_id")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = stored(texts.join(ids, "doc_id", "left_semi"), f"{folder}/texts")
 
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        checked = _with_both(pairs, texts, "text").where(F.pandas_udf(_linked, "boolean")("text_a", "text_b"))
-        return stored(checked.select("a", "b"), f"{folder}/{name}")
-
-    links = confirmed(best.select("pair.a", "pair.b").distinct(), "first-links")
-    components = connected_components(links, f"{folder}/first-components")
-    apart = likely.select("a", "b")
-    for end in ("a", "b"):
-        apart = apart.join(components.select(F.col("doc_id").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
-    apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    links = links.union(confirmed(apart, "later-links"))
-    components = connected_components(links, f"{folder}/components")
+    links, components = [], classes.select("doc_id", F.col("doc_id").alias("component"))
+    for reach in REACHES:
+        at = f"{folder}/reach-{reach}"
+        labelled = classes.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        estimated = _with_both(_neighbours(_bands(labelled), reach), classes, "sketch").where(
+            F.pandas_udf(_estimates, "double")("sketch_a", "sketch_b") >= LEAST_ESTIMATE)
+        likely = stored(estimated.select("a", "b"), f"{at}/likely")
+        checked = _with_both(likely, _texts_of(likely, texts, f"{at}/texts"), "text").where(
+            F.pandas_udf(_linked, "boolean")("text_a", "text_b"))
+        links.append(stored(checked.select("a", "b"), f"{at}/links"))
+        components = connected_components(reduce(DataFrame.union, links), f"{at}/components")
 
     of_class = classes.join(components, "doc_id", "left").select(
         "set_digest", F.col("doc_id").alias("class_id"), "component")
