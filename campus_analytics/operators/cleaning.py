@@ -160,11 +160,6 @@ def placed_only(clean_placements_df: DataFrame) -> DataFrame:
     return clean_placements_df.filter(F.col("placed") == 1)
 
 
-def valid_keys(df: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose group key is null or empty; they still count in KPIs."""
-    return df.filter(X.non_blank(key))
-
-
 def dropped_counts(raw: DataFrame, dataset: str) -> DataFrame:
     """One row (dataset, n_rows, n_dropped): raw rows the cleaning step removes."""
     if dataset == "exam":

@@ -393,8 +393,9 @@ def validate_sections(spark, data_dir):
 
 def build_report_document(spark, data_dir):
     """Compute the JSON report, write it as one text file and return it."""
-    doc = report.report_document(*_all_facts(spark, data_dir),
-                                 status=quality.validate_all(*T.read_records(spark, data_dir)))
+    records = T.read_records(spark, data_dir)
+    doc = report.report_document(*_all_facts(spark, data_dir), status=quality.validate_all(*records),
+                                 more=report.rates_of_all_rows(records[1]))
     path = T.fresh_output_dir(spark, "report")
     report.write_document(doc, path)
     return spark.read.text(path).withColumnRenamed("value", "document")

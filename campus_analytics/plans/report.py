@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campus_analytics.operators import exams, faculty, placements, quality
+from campus_analytics.operators import exams, faculty, placements
+from campus_analytics.operators.summary import fact_set
 from campus_analytics.plans import metric_table as M
 
 SECTIONS = {"exam": "exam_data", "placement": "placement_data", "faculty": "faculty_data"}
@@ -33,6 +34,7 @@ def extra_metrics(e_fx: DataFrame, p_fx: DataFrame, r_fx: DataFrame) -> DataFram
     rate = placements.overall_rate(p_fx)
     parts = [
         M._long(exams.pass_rate(e_fx), "exam", "exam_pass_rate", None, "pass_pct"),
+        M._long(exams.grade_distribution(e_fx), "exam", "exam_grade_share", "grade", "pct"),
         M._long(exams.modal_grade(e_fx), "exam", "exam_modal_grade", "grade", "n"),
         M._long(e_ext, "exam", "exam_best_department", "best_department", "best_avg_mark"),
         M._long(e_ext, "exam", "exam_worst_department", "worst_department", "worst_avg_mark"),
@@ -58,38 +60,44 @@ def extra_metrics(e_fx: DataFrame, p_fx: DataFrame, r_fx: DataFrame) -> DataFram
     return M._union(parts)
 
 
-def report_document(e_fx: DataFrame, p_fx: DataFrame, r_fx: DataFrame,
-                    status: DataFrame | None = None) -> DataFrame:
+def report_document(e_fx: DataFrame, p_fx: DataFrame, r_fx: DataFrame, status: DataFrame,
+                    more: DataFrame | None = None) -> DataFrame:
     """One row, one ``document`` column: the JSON report with three sections.
 
-    Each section maps a metric name to its entries ``[{rank, key, value}]``,
-    ordered by rank, then key. ``status`` (from ``quality.validate_all``), when
-    given, adds a ``status`` section mapping ``dataset.metric`` to its status.
+    Each section holds ``status`` (metric name to its status, from
+    ``quality.validate_all``), ``department_list`` (upper-cased names) and
+    ``metrics`` (metric name to its entries ``[{rank, key, value}]``, ordered by
+    rank, then key). ``more`` adds metric rows that the fact summaries lack.
     """
     rows = M.metric_table(e_fx, p_fx, r_fx).unionByName(extra_metrics(e_fx, p_fx, r_fx))
+    if more is not None:
+        rows = rows.unionByName(more)
     per_metric = rows.groupBy("domain", "metric").agg(
         F.array_sort(F.collect_list(F.struct("rank", "key", "value"))).alias("entries")
     )
-    per_section = per_metric.groupBy("domain").agg(
-        F.map_from_entries(F.collect_list(F.struct("metric", "entries"))).alias("section")
+    metrics = per_metric.groupBy("domain").agg(
+        F.map_from_entries(F.collect_list(F.struct("metric", "entries"))).alias("metrics")
     )
-    one = per_section.agg(*[
-        F.first(F.when(F.col("domain") == d, F.col("section")), ignorenulls=True).alias(name)
-        for d, name in SECTIONS.items()
+    names = M._union([
+        fact_set(fx, "department").select(F.lit(domain).alias("domain"), F.upper("key").alias("name"))
+        for domain, fx in zip(SECTIONS, (e_fx, p_fx, r_fx), strict=True)
+    ]).groupBy("domain").agg(F.array_sort(F.collect_set("name")).alias("department_list"))
+    sections = status.groupBy(F.col("dataset").alias("domain")).agg(
+        F.map_from_entries(F.collect_list(F.struct("metric", "status"))).alias("status")
+    ).join(names, "domain", "left").join(metrics, "domain", "left")
+    one = sections.agg(*[
+        F.first(F.when(F.col("domain") == domain, F.struct("status", "department_list", "metrics")),
+                ignorenulls=True).alias(name)
+        for domain, name in SECTIONS.items()
     ])
-    fields = [F.col(name) for name in SECTIONS.values()]
-    if status is not None:
-        # One map value for the whole document, read as a scalar subquery.
-        status_map = status.agg(F.map_from_entries(F.collect_list(F.struct(
-            F.concat_ws(".", "dataset", "metric"), "status")))).scalar()
-        fields.append(status_map.alias("status"))
-    return one.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return one.select(F.to_json(F.struct(*SECTIONS.values()), {"ignoreNullFields": "false"})
                       .alias("document"))
 
 
-def section_status(exam_raw: DataFrame, placement_raw: DataFrame,
-                   faculty_raw: DataFrame) -> DataFrame:
-    return quality.validate_all(exam_raw, placement_raw, faculty_raw)
+def rates_of_all_rows(placement_raw: DataFrame) -> DataFrame:
+    """Metric rows of the placement rate that also counts rows without a package."""
+    return M._long(placements.rate_all_rows(placement_raw), "placement", "placement_rate_all_rows",
+                   "department", "rate")
 
 
 def write_document(document: DataFrame, path: str) -> str:

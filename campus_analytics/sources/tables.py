@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from datetime import UTC, datetime
 
@@ -107,13 +106,3 @@ def materialize(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return write_and_reload(spark, df, fresh_output_dir(spark, "materialized"))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local helpers can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

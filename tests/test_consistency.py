@@ -80,10 +80,16 @@ def test_scorecard_and_vs_overall(spark, small_dir):
 
 def test_report_document_has_three_sections(spark, small_dir):
     doc = json.loads(jobs.build_report_document(spark, small_dir).first().document)
-    assert {"exam_data", "placement_data", "faculty_data", "status"} <= set(doc)
+    assert set(doc) == {"exam_data", "placement_data", "faculty_data"}
+    for section in doc.values():
+        assert set(section) == {"status", "department_list", "metrics"}
+        assert section["department_list"] == sorted(set(section["department_list"])) != []
+        assert section["status"] and section["metrics"]
     overall = jobs.exam_overall_avg_mark(spark, small_dir).first().avg_mark
-    assert doc["exam_data"]["exam_overall_avg_mark"][0]["value"] == overall
-    assert len(doc["placement_data"]["top_companies"]) <= 10
+    assert doc["exam_data"]["metrics"]["exam_overall_avg_mark"][0]["value"] == overall
+    assert len(doc["placement_data"]["metrics"]["top_companies"]) <= 10
+    rates = {r.department: r.rate for r in jobs.placement_rate_all_rows(spark, small_dir).collect()}
+    assert {e["key"]: e["value"] for e in doc["placement_data"]["metrics"]["placement_rate_all_rows"]} == rates
 
 
 def test_repeated_rows_counted_exactly(spark):

@@ -71,6 +71,11 @@ def test_refresh_survives_restarts_and_failures(spark, small_dir):
     q.awaitTermination()
     assert norm(refresh.metric_table_at(spark, out).collect()) == norm(
         jobs.metric_long_table(spark, small_dir).collect())
+    # A table that was not written completely is never read.
+    unfinished = refresh.MetricRefresher(out).metric_path(10**6)
+    refresh.metric_table_at(spark, out).limit(1).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
+    assert refresh.metric_table_at(spark, out).count() > 1
     clean_exam = spark.read.parquet(f"{out}/clean/exam")
     assert clean_exam.count() == jobs.clean_exam_table(spark, small_dir).count()
 
