@@ -9,7 +9,7 @@ rows, not students.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campus_analytics.functions import expressions as X
@@ -160,8 +160,8 @@ def placed_only(clean_placements_df: DataFrame) -> DataFrame:
     return clean_placements_df.filter(F.col("placed") == 1)
 
 
-def dropped_counts(raw: DataFrame, dataset: str) -> DataFrame:
-    """One row (dataset, n_rows, n_dropped): raw rows the cleaning step removes."""
+def drop_measures(dataset: str) -> list[Column]:
+    """Aggregates n_rows and n_dropped over a raw table: its rows, and those that cleaning removes."""
     if dataset == "exam":
         keep = X.is_numeric(X.null_tokens("marks"))
     elif dataset == "placement":
@@ -169,7 +169,5 @@ def dropped_counts(raw: DataFrame, dataset: str) -> DataFrame:
     else:
         bucket = X.rating_bucket(X.to_number(X.null_tokens("review")))
         keep = F.coalesce(bucket.between(1, 5), F.lit(False))
-    return raw.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(~keep).alias("n_dropped"),
-    ).select(F.lit(dataset).alias("dataset"), "n_rows", "n_dropped")
+    # A null marker makes the test null; such a row is dropped too.
+    return [F.count(F.lit(1)).alias("n_rows"), F.count_if(~F.coalesce(keep, F.lit(False))).alias("n_dropped")]

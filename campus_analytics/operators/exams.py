@@ -20,6 +20,7 @@ from campus_analytics.operators.ranking import (
     whole,
 )
 from campus_analytics.operators.summary import FactSet, fact_set, facts
+from campus_analytics.sources.tables import materialize
 
 ALL_SETS = ("all", "department", "grade", "category", "year", "subject")
 
@@ -158,9 +159,9 @@ def exam_type_audit(clean: DataFrame, k: int = 10) -> DataFrame:
     Lists the ``k`` smallest distinct non-null raw values, mapped or not, or
     nothing when every row maps to Internal or External.
     """
-    per_type = clean.groupBy("exam_type").agg(
+    per_type = materialize(clean.groupBy("exam_type").agg(
         F.bool_or(F.col("exam_category") == "Other").alias("unmapped")
-    )
-    gated = whole(per_type, "_any", F.bool_or("unmapped"))
-    listed = gated.filter(F.col("exam_type").isNotNull() & F.col("_any"))
+    ))
+    unmapped = per_type.agg(F.bool_or("unmapped")).scalar()
+    listed = per_type.filter(F.col("exam_type").isNotNull() & unmapped)
     return listed.select("exam_type").orderBy("exam_type").limit(k)

@@ -15,10 +15,8 @@ from campus_analytics.operators.ranking import (
     best_and_worst,
     complete_domain,
     natural_order,
-    numbered,
-    series_if_enough,
+    number_rows,
     top_k,
-    whole,
 )
 from campus_analytics.operators.summary import FactSet, fact_set, facts
 
@@ -97,28 +95,32 @@ def rating_by_department(fx: DataFrame) -> DataFrame:
     return _by_key(fx, "department", "department")
 
 
+def semester_ratings(fx: DataFrame) -> DataFrame:
+    """(semester, avg_rating) per semester as typed."""
+    return _by_key(fx, "semester", "semester")
+
+
 def rating_by_semester(fx: DataFrame) -> DataFrame:
     """(semester, ordinal, avg_rating) in natural order: by trailing number, then text."""
-    sems = _by_key(fx, "semester", "semester")
-    return natural_order(sems, "semester").select("semester", "ordinal", "avg_rating")
+    return natural_order(semester_ratings(fx), "semester").select("semester", "ordinal", "avg_rating")
 
 
 def rating_by_study_year(fx: DataFrame) -> DataFrame:
-    """(study_year, avg_rating): numeric years when any is numeric, else text keys."""
-    years = fx.filter(F.col("set").isin("year_number", "year_text"))
-    flagged = whole(years, "_any_numeric", F.max(F.col("set") == "year_number"))
-    chosen = flagged.filter(
-        F.when(F.col("_any_numeric"), F.col("set") == "year_number")
-        .otherwise(F.col("set") == "year_text")
-    )
+    """(study_year, avg_rating): numeric years when any is numeric, else text keys.
+
+    ``fx`` is read twice, so a summary that is not yet computed should be materialised first.
+    """
+    numeric = fx.filter(F.col("set") == "year_number").agg(F.count(F.lit(1))).scalar()
+    chosen = fx.filter(F.col("set") == F.when(numeric > 0, "year_number").otherwise("year_text"))
     return chosen.select(F.col("key").alias("study_year"), X.r2(_mean()).alias("avg_rating"))
 
 
 def study_year_trend(fx: DataFrame) -> DataFrame:
     """(position, study_year, avg_rating) in year order; nothing under two points."""
-    years = series_if_enough(rating_by_study_year(fx), "avg_rating")
-    order = [F.col("study_year").try_cast("long").asc_nulls_last(), F.col("study_year").asc()]
-    return numbered(years, order).select("position", "study_year", "avg_rating")
+    years = number_rows(rating_by_study_year(fx).filter(F.col("avg_rating").isNotNull()),
+                        F.col("study_year").try_cast("long").asc_nulls_last(), F.col("study_year").asc())
+    points = years.agg(F.count(F.lit(1))).scalar()
+    return years.filter(points >= 2).select(F.col("position").cast("int").alias("position"), "study_year", "avg_rating")
 
 
 def rating_by_faculty(fx: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def best_and_worst(
 def numbered(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number the rows of a small aggregated result 1, 2, ... in ``order``.
 
-    Only for results with one row per group key (years, semesters); the
+    Only for results with few group keys (years); the
     unpartitioned window gathers them in one task.
     """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -110,15 +110,15 @@ def natural_order(df: DataFrame, key: str, name: str = "ordinal") -> DataFrame:
 
     'Sem 2' comes before 'Sem 10'; 'Summer' follows all numbered labels.
     """
-    order = [trailing_number(key).asc_nulls_last(), F.col(key).asc()]
-    return numbered(df, order, name)
+    rows = number_rows(df, trailing_number(key).asc_nulls_last(), F.col(key).asc(), name=name)
+    return rows.withColumn(name, F.col(name).cast("int"))
 
 
 def whole(df: DataFrame, name: str, agg: Column) -> DataFrame:
     """Add ``agg`` computed over all rows of a small aggregated result.
 
     An unpartitioned window gathers the rows in one task, so this is only for
-    results with one row per group key; unlike a scalar subquery it does not
+    results with few group keys (genders, years); unlike a scalar subquery it does not
     compute ``df`` a second time.
     """
     return df.withColumn(name, agg.over(Window.partitionBy()))

@@ -68,7 +68,7 @@ exam_clean AS (
 
 PLACEMENT_CLEAN = f"""
 plc_nt AS (
-  SELECT {_nt('placement')} AS placement, {_nt('department')} AS department,
+  SELECT {_nt('prn')} AS prn, {_nt('placement')} AS placement, {_nt('department')} AS department,
          {_nt('cgpa')} AS cgpa_raw, {_nt('company')} AS company,
          {_nt('package_lpa')} AS package_raw, {_nt('skills')} AS skills, {_nt('gender')} AS gender
   FROM placements
@@ -138,6 +138,13 @@ SELECT CAST(count(*) AS BIGINT) AS n, CAST(count_if(grade <> 'F') AS BIGINT) AS
     AS pass_pct
 FROM exam_clean""")
 
+EXAM_PASS_RATE_BY_DEPARTMENT = _with(EXAM_CLEAN, """
+, total AS (SELECT floor(count(*) FILTER (grade <> 'F') * 100.0 / count(*) * 10 + 0.5) / 10 AS pct FROM exam_clean)
+SELECT department, count(*) AS n, count(*) FILTER (grade <> 'F') AS n_passed,
+  floor(count(*) FILTER (grade <> 'F') * 100.0 / count(*) * 10 + 0.5) / 10 AS pass_pct,
+  (SELECT pct FROM total) AS overall_pass_pct
+FROM exam_clean WHERE department IS NOT NULL AND department <> '' GROUP BY department""")
+
 EXAM_MODAL_GRADE = _with(EXAM_CLEAN, """
 , counts AS (SELECT grade, count(*) AS n FROM exam_clean GROUP BY grade)
 SELECT grade, CAST(n AS BIGINT) AS n FROM counts
@@ -211,6 +218,21 @@ FROM plc_clean WHERE placed = 1 HAVING count(*) > 0""")
 CGPA_PACKAGE_POINTS = _with(PLACEMENT_CLEAN, """
 SELECT cgpa, package_lpa FROM plc_clean WHERE placed = 1""")
 
+_CORRELATION = f"""CASE WHEN count(DISTINCT cgpa) > 1 AND count(DISTINCT package_lpa) > 1
+  THEN {_r('corr(cgpa, package_lpa)', 3)} END"""
+
+CGPA_PACKAGE_CORRELATION = _with(PLACEMENT_CLEAN, f"""
+SELECT department, count(*) AS n, {_CORRELATION} AS correlation,
+  (SELECT {_CORRELATION} FROM plc_clean WHERE placed = 1) AS overall_correlation
+FROM plc_clean WHERE placed = 1 AND department IS NOT NULL AND department <> '' GROUP BY department""")
+
+STUDENT_OUTCOMES = _with(EXAM_CLEAN + "," + PLACEMENT_CLEAN, f"""
+, marks AS (SELECT prn, count(*) AS n_marks, {_r('avg(marks)', 2)} AS avg_mark FROM exam_clean GROUP BY prn),
+jobs AS (SELECT prn, max(placed) AS placed, max(package_lpa) FILTER (placed = 1) AS package_lpa
+         FROM plc_clean GROUP BY prn)
+SELECT prn, coalesce(n_marks, 0) AS n_marks, avg_mark, placed, package_lpa
+FROM marks FULL JOIN jobs USING (prn) WHERE prn IS NOT NULL AND prn <> ''""")
+
 _COMPANY = _strip("company")
 
 COMPANY_COUNTS = _with(PLACEMENT_CLEAN, f"""
@@ -543,6 +565,7 @@ METRIC_SQL = {
     "exam_marks_by_exam_type": EXAM_MARKS_BY_EXAM_TYPE,
     "exam_marks_by_year": EXAM_MARKS_BY_YEAR,
     "exam_pass_rate": EXAM_PASS_RATE,
+    "exam_pass_rate_by_department": EXAM_PASS_RATE_BY_DEPARTMENT,
     "exam_modal_grade": EXAM_MODAL_GRADE,
     "exam_top_subjects": EXAM_TOP_SUBJECTS,
     "exam_marks_by_subject": EXAM_MARKS_BY_SUBJECT,
@@ -557,6 +580,8 @@ METRIC_SQL = {
     "cgpa_by_placement": CGPA_BY_PLACEMENT,
     "cgpa_extent": CGPA_EXTENT,
     "cgpa_package_points": CGPA_PACKAGE_POINTS,
+    "cgpa_package_correlation": CGPA_PACKAGE_CORRELATION,
+    "student_outcomes": STUDENT_OUTCOMES,
     "company_counts": COMPANY_COUNTS,
     "skill_counts": SKILL_COUNTS,
     "top_companies": TOP_COMPANIES,

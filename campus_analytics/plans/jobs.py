@@ -10,7 +10,7 @@ folder (see ``sources.tables.output_root``) and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from campus_analytics.functions import expressions as X
@@ -19,11 +19,12 @@ from campus_analytics.operators import (
     departments,
     exams,
     faculty,
+    outcomes,
     placements,
     quality,
     sketches,
 )
-from campus_analytics.plans import metric_table, questions, report
+from campus_analytics.plans import charts, metric_table, questions, report
 from campus_analytics.sources import tables as T
 from campus_analytics.sources import uploads
 from campus_analytics.streaming import state
@@ -82,6 +83,10 @@ def exam_pass_rate(spark, data_dir):
     return exams.pass_rate(_exam_facts(spark, data_dir, ["grade"]))
 
 
+def exam_pass_rate_by_department(spark, data_dir):
+    return outcomes.pass_rate_by_department(clean_exam_table(spark, data_dir))
+
+
 def exam_modal_grade(spark, data_dir):
     return exams.modal_grade(_exam_facts(spark, data_dir, ["grade"]))
 
@@ -141,6 +146,10 @@ def cgpa_package_points(spark, data_dir):
     return placed.select("cgpa", "package_lpa")
 
 
+def cgpa_package_correlation(spark, data_dir):
+    return outcomes.cgpa_package_correlation(clean_placement_table(spark, data_dir))
+
+
 def company_counts(spark, data_dir):
     return placements.company_counts(_placement_facts(spark, data_dir, ["company"]))
 
@@ -197,12 +206,14 @@ def rating_by_semester(spark, data_dir):
 
 def rating_by_study_year(spark, data_dir):
     return faculty.rating_by_study_year(
-        _review_facts(spark, data_dir, ["year_number", "year_text"])
+        T.materialize(_review_facts(spark, data_dir, ["year_number", "year_text"]))
     )
 
 
 def study_year_trend(spark, data_dir):
-    return faculty.study_year_trend(_review_facts(spark, data_dir, ["year_number", "year_text"]))
+    return faculty.study_year_trend(
+        T.materialize(_review_facts(spark, data_dir, ["year_number", "year_text"]))
+    )
 
 
 def rating_by_faculty(spark, data_dir):
@@ -262,6 +273,10 @@ def known_departments(spark, data_dir):
     return departments.known_departments(*_clean_all(spark, data_dir))
 
 
+def student_outcomes(spark, data_dir):
+    return outcomes.student_outcomes(clean_exam_table(spark, data_dir), clean_placement_table(spark, data_dir))
+
+
 def department_scorecard(spark, data_dir):
     return departments.scorecard(*_all_facts(spark, data_dir, ["department"], ["department"],
                                              ["department"]))
@@ -297,6 +312,10 @@ def build_metric_table(spark, data_dir):
     return T.write_result(spark, metric_long_table(spark, data_dir), "metric_table")
 
 
+def dashboard_charts(spark, data_dir):
+    return charts.dashboard_charts(*_all_facts(spark, data_dir))
+
+
 # Questions -------------------------------------------------------------------
 
 def _question_inputs(spark, data_dir):
@@ -342,8 +361,12 @@ def answer_questions(spark, data_dir):
 
 def _load(spark, data_dir, table, dataset, clean, name):
     raw = T.read_table(spark, data_dir, table)
-    written = T.write_result(spark, clean(raw), f"clean/{name}")
-    T.write_result(spark, cleaning.dropped_counts(raw, dataset).coalesce(1), f"clean/{name}_load_report")
+    # The write itself counts the rows, so the raw table is scanned once.
+    seen = Observation()
+    written = T.write_result(spark, clean(raw.observe(seen, *cleaning.drop_measures(dataset))), f"clean/{name}")
+    counts = spark.createDataFrame([(dataset, seen.get["n_rows"], seen.get["n_dropped"])],
+                                   "dataset string, n_rows long, n_dropped long")
+    T.write_result(spark, counts.coalesce(1), f"clean/{name}_load_report")
     return written
 
 
@@ -376,6 +399,29 @@ def conform_uploads(spark, data_dir):
     )
 
 
+def build_metrics_from_uploads(spark, data_dir):
+    """Turn the usable uploaded files into the metric table; write it and return it.
+
+    Files are parsed once. Every other file is listed with its status in the
+    result ``uploads_set_aside``.
+    """
+    parsed = uploads.parse_files(T.read_table(spark, data_dir, T.UPLOAD_TABLE))
+    parsed = T.write_result(spark, parsed.withColumn("status", uploads.status_of()), "parsed_uploads",
+                            partition_by=["status", "dataset"])
+    aside = parsed.filter(F.col("status") != "ok").select("file_name", "dataset", "status")
+    T.write_result(spark, aside, "uploads_set_aside")
+    records = uploads.records_of(parsed.filter(F.col("status") == "ok"))
+    facts = _shared_facts(
+        exams.exam_facts(cleaning.clean_exams(
+            uploads.records_table(records, "exam", cleaning.EXAM_COLUMNS)), exams.ALL_SETS),
+        placements.placement_facts(cleaning.clean_placements(
+            uploads.records_table(records, "placement", cleaning.PLACEMENT_COLUMNS)), placements.ALL_SETS),
+        faculty.review_facts(cleaning.clean_reviews(
+            uploads.records_table(records, "faculty", cleaning.FACULTY_COLUMNS)), faculty.ALL_SETS),
+    )
+    return T.write_result(spark, metric_table.metric_table(*facts), "uploads_metric_table")
+
+
 def load_shape_report(spark, data_dir):
     return quality.shape_report(*T.read_records(spark, data_dir))
 

@@ -72,7 +72,7 @@ def faculty_metrics(r_fx: DataFrame) -> DataFrame:
         _long(faculty.rating_distribution(r_fx), d, "rating_distribution", "rating_bucket", "n"),
         _long(faculty.rating_by_department(r_fx), d, "rating_by_department", "department",
               "avg_rating"),
-        _long(faculty.rating_by_semester(r_fx), d, "rating_by_semester", "semester",
+        _long(faculty.semester_ratings(r_fx), d, "rating_by_semester", "semester",
               "avg_rating"),
         _long(faculty.rating_by_study_year(r_fx), d, "rating_by_study_year", "study_year",
               "avg_rating"),
