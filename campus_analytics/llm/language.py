@@ -52,10 +52,14 @@ def _triples(text: str) -> np.ndarray:
 def fit_text_model(texts: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probabilities of hashed triples, a column per language.
 
-    ``texts`` has text and lang; a fixed sample of its rows is used.
+    ``texts`` has text and lang; a fixed sample of its different rows is used,
+    those with the smallest hashes. Only hashes are sorted, so no more than
+    the sampled texts leave their tasks.
     """
-    known = texts.where("text is not null and lang is not null").select("text", "lang")
-    rows = known.orderBy(F.xxhash64("text", "lang"), "lang").limit(sample).toPandas()
+    known = texts.where("text is not null and lang is not null").select(
+        "text", "lang", F.xxhash64("text", "lang").alias("hash"))
+    chosen = known.select("hash").distinct().orderBy("hash").limit(sample)
+    rows = known.join(F.broadcast(chosen), "hash", "left_semi").dropDuplicates(["hash"]).toPandas()
     languages = sorted(rows["lang"].unique())
     counts = np.full((1 << TABLE_BITS, len(languages)), 0.5)
     for text, lang in zip(rows["text"], rows["lang"], strict=True):
