@@ -6,16 +6,17 @@ their sets have a Jaccard similarity of 0.75 or more.
 1. Each set becomes a HyperMinHash sketch of 128 buckets. A bucket keeps the
    number of leading zeros and ten mantissa bits of its smallest hash.
 2. Documents with equal sets form one class; only its smallest doc_id goes on.
-3. Four registers at a time form a band. All bands are sorted by band and then
-   by the registers that follow, so documents that agree for longest are
-   neighbours, and each is paired with neighbours in its band. Sorting deals a
-   band of any size over many tasks, and the number of pairs grows with the
-   number of documents, not with the square of a group.
-4. Pairs are dropped by an estimate of their similarity from the registers,
-   corrected for chance collisions. All others are confirmed on full sets.
-5. Steps 3 and 4 run twice. The first pass pairs next neighbours only, which
-   joins most copies into components. The second pass looks further, but only at
-   pairs between different components: no other pair can change the result.
+3. Four registers at a time form a band. A first pass sorts all bands and pairs
+   next neighbours. Pairs that look alike by an estimate of their similarity
+   from the registers, corrected for chance collisions, are confirmed on full
+   sets. This joins most copies into components.
+4. A second pass compares all documents of each band that still holds several
+   components, however many they are. Documents that lead to each other through
+   estimates form a family, and within a family all full sets are compared. So
+   a link is found also between texts that share a long template with many others.
+5. Large bands and families are cut into parts, and every two parts meet in a
+   block of bounded size, so they spread over many tasks. Comparisons grow with
+   the square of a family, but only its links between components become rows.
 
 Defined results for odd input: a text without words (null, empty, blank) has no
 shingles and is linked with nothing; a text of fewer than five words is one
@@ -25,8 +26,8 @@ and kept; an empty table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache, reduce
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -43,7 +44,10 @@ SIMILARITY = 75  # percent
 BUCKETS = 128
 MANTISSA = 10
 BAND = 4                   # registers per band
-REACHES = (1, 8)           # neighbours on either side of a document in each band, by pass
+BAND_PART = 4000           # documents of a band that go together into a block
+FAMILY_PART = 500          # the same for families, whose blocks hold full texts
+DENSE = 32                 # documents of a block that share a shingle, from which a matrix product counts it
+COLUMNS = 4096             # shingles in one matrix product
 LEAST_ESTIMATE = 0.6       # four standard errors below the similarity asked for
 BROADCAST_IDS = 1_000_000  # ids sent to all tasks (8 MB); more are joined by a shuffle
 CHANCE = 2.0 ** -MANTISSA / 3  # that registers of different sets agree
@@ -137,28 +141,134 @@ def _bands(classes: DataFrame) -> DataFrame:
         banded, "band long, follows long, doc_id long, component long")
 
 
-def _neighbours(bands: DataFrame, reach: int) -> DataFrame:
-    """Different pairs (a, b), a < b, of two components that are close in the order of a band."""
+def _neighbours(bands: DataFrame) -> DataFrame:
+    """Different pairs (a, b), a < b, that are next to each other in the order of a band."""
 
     def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tail = None
+        last = None
         for batch in batches:
-            new = len(batch)
-            rows = batch if tail is None else pd.concat([tail, batch], ignore_index=True)
-            band, doc, component = (rows[c].to_numpy() for c in ("band", "doc_id", "component"))
-            found = []
-            for step in range(1, min(reach, len(rows) - 1) + 1):
-                later = np.arange(max(step, len(rows) - new), len(rows))
-                later = later[(band[later] == band[later - step]) & (component[later] != component[later - step])]
-                found.append(np.stack([doc[later - step], doc[later]]))
-            if found:
-                pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-                yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
-            tail = rows.iloc[-reach:]
+            rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
+            band, doc = rows["band"].to_numpy(), rows["doc_id"].to_numpy()
+            near = (band[1:] == band[:-1]) & (doc[1:] != doc[:-1])
+            pairs = np.unique(np.sort(np.stack([doc[:-1][near], doc[1:][near]]), axis=0), axis=1)
+            yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+            last = rows.iloc[-1:]
 
     order = ["band", "follows", "doc_id"]
     ordered = bands.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.select("band", "doc_id", "component").mapInPandas(paired, "a long, b long").distinct()
+    return ordered.select("band", "doc_id").mapInPandas(paired, "a long, b long").distinct()
+
+
+def _blocks(rows: DataFrame, group: str, part_size: int) -> DataFrame:
+    """Rows of groups with several components, with a column ``block``.
+
+    Any two rows of a group share a block, and a block holds about two parts at most.
+    """
+    groups = rows.groupBy(group).agg(
+        F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("parts"),
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: (x != F.col("part")) | (F.col("parts") == 1))
+    return (rows.join(groups.select(group, "parts"), group).withColumn("part", part)
+            .withColumn("other", F.explode(others))
+            .withColumn("block", F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other")))
+            .drop(group, "parts", "part", "other"))
+
+
+def _by_block(blocks: DataFrame, compared: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]) -> DataFrame:
+    """Different pairs (a, b) that ``compared`` finds in whole blocks, given their rows and where each block starts."""
+
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[pd.DataFrame] = []
+        for batch in batches:
+            block = batch["block"].to_numpy()
+            if waiting and block[0] != waiting[0]["block"].iloc[0]:
+                yield pd.concat(waiting, ignore_index=True)
+                waiting = []
+            cut = int(np.searchsorted(block, block[-1]))
+            if cut:
+                yield pd.concat([*waiting, batch.iloc[:cut]], ignore_index=True)
+                waiting = []
+            waiting.append(batch.iloc[cut:])
+        if waiting:
+            yield pd.concat(waiting, ignore_index=True)
+
+    def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole(batch for batch in batches if len(batch)):
+            block = rows["block"].to_numpy()
+            yield compared(rows, np.flatnonzero(np.r_[True, block[1:] != block[:-1]]))
+
+    return blocks.repartition("block").sortWithinPartitions("block").mapInPandas(paired, "a long, b long").distinct()
+
+
+def _relatives(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """Pairs that connect all documents of a block that estimates lead between, if they have several components."""
+    sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint16).reshape(-1, BUCKETS)
+    doc, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
+    next_alike = np.r_[estimate(sketches[:-1], sketches[1:]) >= LEAST_ESTIMATE, True]
+    first, second = [], []
+    for start, end in zip(starts, np.r_[starts[1:], len(rows)], strict=True):
+        if next_alike[start:end - 1].all():
+            groups = [np.arange(start, end)]
+        elif end - start == 2:
+            continue
+        else:
+            groups, left = [], np.arange(start, end)
+            while len(left):
+                group, left = [left[0]], left[1:]
+                for one in group:  # grows while it is read
+                    if not len(left):
+                        break
+                    alike = estimate(sketches[one][None], sketches[left]) >= LEAST_ESTIMATE
+                    group.extend(left[alike])
+                    left = left[~alike]
+                groups.append(np.array(group))
+        for group in groups:
+            if (component[group] != component[group[0]]).any():
+                first.append(np.full(len(group) - 1, doc[group[0]]))
+                second.append(doc[group[1:]])
+    none = [np.empty(0, np.int64)]
+    return pd.DataFrame({"a": np.concatenate(first or none), "b": np.concatenate(second or none)})
+
+
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share: a square matrix, right above its diagonal."""
+    n = len(sets)
+    values, owner = np.concatenate(sets), np.repeat(np.arange(n), [len(s) for s in sets])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    column = np.cumsum(np.r_[False, values[1:] != values[:-1]])
+    holders = np.bincount(column)[column]
+    rare = holders < DENSE
+    few, few_owner, shared = column[rare], owner[rare], np.zeros(n * n)
+    for step in range(1, min(DENSE, len(few))):
+        same = few[step:] == few[:-step]
+        if not same.any():
+            break
+        shared += np.bincount(few_owner[:-step][same] * n + few_owner[step:][same], minlength=n * n)
+    shared = shared.reshape(n, n)
+    many, many_owner = np.unique(column[~rare], return_inverse=True)[1], owner[~rare]
+    for start in range(0, int(many.max(initial=-1)) + 1, COLUMNS):
+        here = (many >= start) & (many < start + COLUMNS)
+        held = np.zeros((n, COLUMNS), np.float32)
+        held[many_owner[here], many[here] - start] = 1
+        shared += held @ held.T
+    return shared
+
+
+def _links(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """A pair of similar documents for each two components of a block that have one."""
+    found = [np.empty((2, 0), np.int64)]
+    for start, end in zip(starts, np.r_[starts[1:], len(rows)], strict=True):
+        doc, component = (rows[c].to_numpy()[start:end] for c in ("doc_id", "component"))
+        sets = [shingles(text) for text in rows["text"].iloc[start:end]]
+        size, shared = np.array([len(s) for s in sets]), shared_shingles(sets)
+        similar = 100 * shared >= SIMILARITY * (size[:, None] + size - shared)
+        a, b = np.nonzero(np.triu(similar & (component[:, None] != component), 1))
+        ends = np.sort(np.stack([component[a], component[b]]), axis=0)
+        one = np.unique(ends, axis=1, return_index=True)[1]
+        found.append(np.stack([doc[a[one]], doc[b[one]]]))
+    return pd.DataFrame(dict(zip("ab", np.concatenate(found, axis=1), strict=True)))
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -206,17 +316,22 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
                      f"{folder}/classes")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    links, components = [], classes.select("doc_id", F.col("doc_id").alias("component"))
-    for reach in REACHES:
-        at = f"{folder}/reach-{reach}"
-        labelled = classes.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        estimated = _with_both(_neighbours(_bands(labelled), reach), classes, "sketch").where(
-            F.pandas_udf(_estimates, "double")("sketch_a", "sketch_b") >= LEAST_ESTIMATE)
-        likely = stored(estimated.select("a", "b"), f"{at}/likely")
-        checked = _with_both(likely, _texts_of(likely, texts, f"{at}/texts"), "text").where(
-            F.pandas_udf(_linked, "boolean")("text_a", "text_b"))
-        links.append(stored(checked.select("a", "b"), f"{at}/links"))
-        components = connected_components(reduce(DataFrame.union, links), f"{at}/components")
+    estimated = _with_both(_neighbours(_bands(classes.withColumn("component", F.col("doc_id")))), classes, "sketch").where(
+        F.pandas_udf(_estimates, "double")("sketch_a", "sketch_b") >= LEAST_ESTIMATE)
+    likely = stored(estimated.select("a", "b"), f"{folder}/likely")
+    checked = _with_both(likely, _texts_of(likely, texts, f"{folder}/texts"), "text").where(
+        F.pandas_udf(_linked, "boolean")("text_a", "text_b"))
+    near = stored(checked.select("a", "b"), f"{folder}/near-links")
+    components = connected_components(near, f"{folder}/near-components")
+
+    labelled = classes.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    in_bands = _blocks(_bands(labelled).drop("follows"), "band", BAND_PART)
+    relatives = _by_block(in_bands.join(classes.select("doc_id", "sketch"), "doc_id"), _relatives)
+    families = connected_components(relatives, f"{folder}/families").withColumnRenamed("component", "family")
+    members = stored(_blocks(families.join(labelled.select("doc_id", "component"), "doc_id"), "family", FAMILY_PART),
+                     f"{folder}/members")
+    far = stored(_by_block(members.join(texts, "doc_id"), _links), f"{folder}/far-links")
+    components = connected_components(near.union(far), f"{folder}/components")
 
     of_class = classes.join(components, "doc_id", "left").select(
         "set_digest", F.col("doc_id").alias("class_id"), "component")
