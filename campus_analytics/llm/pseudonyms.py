@@ -33,6 +33,8 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 ALPHANUMERIC = "0123456789abcdefghijklmnopqrstuvwxyz"
 
+CARD_LAYOUTS = {(4, 4, 4, 4), (4, 6, 5), (16,), (15,)}  # digits in each group
+
 FOUND = "array<struct<kind: string, start: int, length: int>>"
 
 
@@ -89,6 +91,42 @@ def _card(text: str, change: Change) -> str | None:
     return body + luhn_digit(re.sub(r"\D", "", body))
 
 
+def _cards_in(run: str, free: Callable[[int, int], bool], change: Change, undo: bool) -> list[tuple[int, int, str]]:
+    """Start, end and replacement of each card number in a run of digit groups.
+
+    Other numbers may stand beside a card. The whole run is tried first, then
+    common layouts, then longer before shorter parts. A replacement never makes a
+    part valid that is tried earlier, so the way back finds the same cards.
+    """
+    groups = [m.span() for m in re.finditer(r"\d+", run)]
+    parts = []
+    for first in range(len(groups)):
+        sizes: list[int] = []
+        for start, end in groups[first:]:
+            sizes.append(end - start)
+            if sum(sizes) > 19:
+                break
+            if sum(sizes) >= 13 and free(groups[first][0], end):
+                whole = len(sizes) == len(groups)
+                parts.append((not whole, tuple(sizes) not in CARD_LAYOUTS, -sum(sizes), groups[first][0], end))
+    parts.sort()
+    cards: list[tuple[int, int, list[tuple[int, int]]]] = []
+    failed: list[tuple[int, int]] = []
+    for *_, start, end in parts:
+        if any(start < e and s < end for s, e, _ in cards):
+            continue
+        if _card(run[start:end], lambda value, size, form: value) is None:
+            failed.append((start, end))
+        else:
+            cards.append((start, end, [(s, e) for s, e in failed if start < e and s < end]))
+    for start, end, earlier in reversed(cards) if undo else cards:
+        while True:
+            run = run[:start] + _card(run[start:end], change) + run[end:]
+            if all(_card(run[s:e], lambda value, size, form: value) is None for s, e in earlier):
+                break
+    return [(start, end, run[start:end]) for start, end, _ in cards]
+
+
 def _iban_rest(country: str, account: str) -> int:
     return int("".join(str(int(c, 36)) for c in account + country + "00")) % 97
 
@@ -154,7 +192,7 @@ KINDS: tuple[tuple[str, str, Callable[[str, Change], str | None]], ...] = (
     ("iban", r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?\b", _iban),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)", _address),
     ("date", r"(?<![\d.])(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?!\d)", _day),
-    ("card", r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", _card),
+    ("card", r"(?<!\d)\d(?:[ -]?\d){12,}(?!\d)", _card),
     ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,12}(?!\d)"
               r"|(?<![\w+])\(\d{2,4}\)[ .-]?\d(?:[ .-]?\d){5,9}(?!\d)|(?<![\w+.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])", _phone),
 )
@@ -173,6 +211,11 @@ def pseudonymise(text: str, key: bytes, undo: bool = False) -> tuple[str, list[t
             continue
         for match in form.finditer(text):
             start, end = match.span()
+            if kind == "card":
+                others = [(s - start, e - start) for s, e, _, _ in taken if start < e and s < end]
+                free = lambda a, b, others=others: not any(a < e and s < b for s, e in others)
+                taken += [(start + a, start + b, kind, new) for a, b, new in _cards_in(match[0], free, change, undo)]
+                continue
             if any(start < e and s < end for s, e, _, _ in taken):
                 continue
             new = replace(match[0], change)

@@ -110,6 +110,19 @@ def test_pseudonyms_keep_the_format_and_lead_back(text):
     assert pseudonyms.pseudonymise(new, b"k", undo=True)[0] == text
 
 
+# Made-up card numbers beside other numbers.
+@pytest.mark.parametrize("text", [
+    "{} 12/25", "{} 123", "id 12 {}", "7 {} 2027-01-31", "{} 5500 0000 0000 0004 99", "1234 5678 {} 12 34"])
+def test_cards_beside_other_numbers(text):
+    for n in range(40):
+        body = f"4111 1111 11{n:02d} 111"
+        card = body + pseudonyms.luhn_digit(body.replace(" ", ""))
+        whole = text.format(card)
+        new, found = pseudonyms.pseudonymise(whole, b"k")
+        assert card not in new and "card" in {kind for kind, _, _ in found}
+        assert pseudonyms.pseudonymise(new, b"k", undo=True)[0] == whole
+
+
 def test_values_that_fail_their_check_stay():
     for text in ("order 4539148803436468", "999.1.1.1", "31/02/2023", "1234", ""):
         assert pseudonyms.pseudonymise(text, b"k") == (text, [])
