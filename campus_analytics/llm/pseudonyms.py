@@ -6,7 +6,7 @@ a check, validated. Each value is a number in the range of its format, and a
 Feistel network under a secret key permutes that range. So equal values get equal
 pseudonyms in all documents, different values different ones, separators and
 check digits stay right, and the holder of the key can undo the change (but for
-capitals in mail addresses and missing zeros in dates).
+capitals in mail addresses and tokens of mixed case, and missing zeros in dates).
 
 Defined results for odd input: a null text stays null and an empty one empty;
 repeated rows are treated alike; an empty table gives an empty result; other
@@ -177,7 +177,12 @@ def _phone(text: str, change: Change) -> str | None:
 
 
 def _token(text: str, change: Change) -> str | None:
-    return _symbols(text, ALPHANUMERIC[:16], change, "token") if re.search("[a-f]", text) else None
+    """In capitals if the token was; one of mixed case comes back in small letters."""
+    small = text.lower()
+    if not re.search("[a-f]", small):
+        return None
+    new = _symbols(small, ALPHANUMERIC[:16], change, "token")
+    return new.upper() if text.isupper() else new
 
 
 def _mail(text: str, change: Change) -> str:
@@ -188,7 +193,7 @@ def _mail(text: str, change: Change) -> str:
 # Kind, form and the function that validates and replaces; the first that fits wins.
 KINDS: tuple[tuple[str, str, Callable[[str, Change], str | None]], ...] = (
     ("mail", r"[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+", _mail),
-    ("token", r"\b[0-9a-f]{32,64}\b", _token),
+    ("token", r"\b[0-9a-fA-F]{32,64}\b", _token),
     ("iban", r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?\b", _iban),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)", _address),
     ("date", r"(?<![\d.])(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?!\d)", _day),

@@ -110,6 +110,14 @@ def test_pseudonyms_keep_the_format_and_lead_back(text):
     assert pseudonyms.pseudonymise(new, b"k", undo=True)[0] == text
 
 
+def test_tokens_in_capitals():
+    token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"  # made up for the test
+    small, large = (pseudonyms.pseudonymise(t, b"k")[0] for t in (token, token.upper()))
+    assert large == small.upper() != token.upper()
+    assert pseudonyms.pseudonymise(large, b"k", undo=True)[0] == token.upper()
+    assert pseudonyms.pseudonymise(token.replace("a", "A"), b"k")[0] == small
+
+
 # Made-up card numbers beside other numbers.
 @pytest.mark.parametrize("text", [
     "{} 12/25", "{} 123", "id 12 {}", "7 {} 2027-01-31", "{} 5500 0000 0000 0004 99", "1234 5678 {} 12 34"])
