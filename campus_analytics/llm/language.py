@@ -7,7 +7,8 @@ is on the page's host. Counts of a host are smoothed by those of its registered
 domain, and those by all pages. All counts come from grouped aggregation over
 all pages, which are counted under the language that their text suggests.
 
-The character model is fitted on at most ``SAMPLE`` documents of known language.
+The character model knows every language of the documents, however rare, and is
+fitted on at most ``SAMPLE`` documents of each.
 
 Defined results for odd input: a page without text (null, empty or only markup)
 is judged by the other evidence; a null url is an empty host; markup that
@@ -25,14 +26,14 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campus_analytics.llm.tables import PAGES, documents, run_folder, stored
 from campus_analytics.llm.url_filter import host_of, with_levels
 from campus_analytics.sources.tables import read_table
 
-SAMPLE = 2000       # documents that the character model is fitted on
+SAMPLE = 1000       # documents of each language that the character model is fitted on
 TABLE_BITS = 16     # hashed triples of bytes
 TEXT_WEIGHT = 0.05  # triples of a text are far from independent
 HOST_PAGES = 5.0    # pages that the level above counts for
@@ -52,19 +53,27 @@ def _triples(text: str) -> np.ndarray:
 def fit_text_model(texts: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probabilities of hashed triples, a column per language.
 
-    ``texts`` has text and lang; a fixed sample of its different rows is used,
-    those with the smallest hashes. Only hashes are sorted, so no more than
-    the sampled texts leave their tasks.
+    ``texts`` has text and lang; of each language a fixed sample of its different
+    rows is used, those with the smallest hashes. Only hashes are ranked, and
+    triples are counted in tasks, so no text reaches the driver.
     """
     known = texts.where("text is not null and lang is not null").select(
         "text", "lang", F.xxhash64("text", "lang").alias("hash"))
-    chosen = known.select("hash").distinct().orderBy("hash").limit(sample)
-    rows = known.join(F.broadcast(chosen), "hash", "left_semi").dropDuplicates(["hash"]).toPandas()
-    languages = sorted(rows["lang"].unique())
-    counts = np.full((1 << TABLE_BITS, len(languages)), 0.5)
-    for text, lang in zip(rows["text"], rows["lang"], strict=True):
-        counts[:, languages.index(lang)] += np.bincount(_triples(text), minlength=1 << TABLE_BITS)
-    return languages, np.log(counts / counts.sum(axis=0))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = known.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= sample)
+    rows = known.join(F.broadcast(chosen.select("hash")), "hash", "left_semi").dropDuplicates(["hash"])
+
+    def counted(of_language: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(1 << TABLE_BITS, np.int64)
+        for text in of_language["text"]:
+            total += np.bincount(_triples(text), minlength=1 << TABLE_BITS)
+        return pd.DataFrame({"lang": of_language["lang"].iloc[:1], "triples": [total.tobytes()]})
+
+    found = sorted(rows.groupBy("lang").applyInPandas(counted, "lang string, triples binary").collect())
+    counts = np.full((1 << TABLE_BITS, len(found)), 0.5)
+    for i, row in enumerate(found):
+        counts[:, i] += np.frombuffer(row["triples"], np.int64)
+    return [row["lang"] for row in found], np.log(counts / counts.sum(axis=0))
 
 
 def text_likelihoods(texts: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:

@@ -110,6 +110,17 @@ def test_pseudonyms_keep_the_format_and_lead_back(text):
     assert pseudonyms.pseudonymise(new, b"k", undo=True)[0] == text
 
 
+def test_rare_languages_are_known(spark):
+    """One made-up document among 6,000 of another language is enough."""
+    rows = [(f"the weather of day {i} was fine", "en") for i in range(6000)] + [("veðrið var gott í dag", "is"), (None, "fr")]
+    model = language.fit_text_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert model[0] == ["en", "is"]
+    page = '<html lang="is"><p>í dag var veðrið gott</p></html>'
+    pages = spark.createDataFrame([(1, "http://a.is/1", page)], "page_id long, url string, html string")
+    assert [(r.lang, r.declared) for r in language.identify(pages, model).collect()] == [("is", "is")]
+    assert language.fit_text_model(spark.createDataFrame([], "text string, lang string"))[0] == []
+
+
 def test_tokens_in_capitals():
     token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"  # made up for the test
     small, large = (pseudonyms.pseudonymise(t, b"k")[0] for t in (token, token.upper()))
