@@ -9,8 +9,12 @@ ordered from rare to common, and the first three of a word are its prefix. Two o
 them that do not overlap are its pivots; dynamic programming picks the rarest two.
 One error can break only one of two pivots, so of two near words the one whose
 prefix ends first in that order has a pivot that is in the other's prefix as well.
-An error also moves a bigram by one place at most. The join is therefore on bigram,
-place and length, and edit distance confirms what it finds.
+
+A bigram alone is shared by many words, so it is looked up together with what an
+error leaves of the word: for every place that an error can have, a hash of the word
+without the character there. That fixes the bigram's place and keeps the work in
+proportion to the letters of all words, however alike they are. Edit distance
+confirms what the join finds.
 
 The order of bigrams comes from counts in a table of fixed size. Bigrams that share
 a cell share a count, which can cost time but no result.
@@ -40,7 +44,9 @@ DOMINANCE = 10  # a form is at least so many times as frequent
 PREFIX = 3      # bigrams, of which one error can break two
 CELLS = 1 << 16
 
-Gram = tuple[int, int, int]  # order, place, count
+# Letter k of a word adds its own number times _BASE ** k to the hash of the word.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def letter_runs(docs: DataFrame) -> DataFrame:
@@ -50,25 +56,65 @@ def letter_runs(docs: DataFrame) -> DataFrame:
         "doc_id", F.translate("run", string.ascii_uppercase, string.ascii_lowercase).alias("word"))
 
 
-def _cells(word: str) -> np.ndarray:
-    """The code points of a word's bigrams as one number each."""
-    points = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.int64)
-    return points[:-1] << 21 | points[1:]
-
-
-def _cell(gram: np.ndarray) -> np.ndarray:
-    return (gram * 0x9E3779B1 >> 12) % CELLS
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    numbers = (numbers ^ numbers >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return numbers ^ numbers >> np.uint64(29)
+
+
+class Letters:
+    """The letters of many words in one row, with the bigram that starts at each."""
+
+    def __init__(self, words: list[str]):
+        self.points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
+        self.lengths = np.array([len(word) for word in words], np.int64)
+        self.ends = np.cumsum(self.lengths)
+        self.starts = self.ends - self.lengths
+        self.word = np.repeat(np.arange(len(words)), self.lengths)
+        self.gram = self.points << np.uint64(21) | np.append(self.points[1:], np.uint64(0))
+        self.cell = (_mixed(self.gram) % np.uint64(CELLS)).astype(np.int64)
+        self.gram[self.ends - 1], self.cell[self.ends - 1] = 0, CELLS  # no bigram starts at a last letter
+
+    def prefixes(self, counts: np.ndarray) -> np.ndarray:
+        """Where the rarest bigrams of each word start, from left to right."""
+        rank = np.empty(CELLS + 1, np.uint64)
+        rank[np.argsort(counts, kind="stable")] = np.arange(CELLS, dtype=np.uint64)
+        rank[CELLS] = CELLS
+        order = np.lexsort((rank[self.cell] << np.uint64(42) | self.gram, self.word))
+        return np.sort(order[self.starts[:, None] + np.arange(PREFIX)], axis=1)
+
+    def without_each(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each letter the hash of its word without it, and the hashes of whole words."""
+        powers = np.multiply.accumulate(np.full(self.lengths.max(initial=0), _BASE))
+        total = np.cumsum(_mixed(self.points + np.uint64(1)) * powers[np.arange(len(self.word)) - self.starts[self.word]])
+        total = np.append(np.uint64(0), total)
+        whole = total[self.ends] - total[self.starts]
+        before, after = total[:-1] - total[self.starts][self.word], total[self.ends][self.word] - total[1:]
+        return before + after * _INVERSE, whole
+
+
+def pivots(places: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the two of ``places`` (ascending) that are two apart at least and cost least together."""
+    n, width = places.shape
+    every, best = np.arange(n), np.full(n, np.inf)
+    first, second = np.zeros(n, np.int64), np.zeros(n, np.int64)
+    for k in range(1, width):
+        # The cheapest place so far that does not overlap with place k.
+        before = np.where(places[:, :k] <= places[:, k, None] - 2, costs[:, :k], np.inf)
+        cheapest = before.argmin(axis=1)
+        cost = before[every, cheapest] + costs[:, k]
+        better = cost < best
+        first[better], second[better], best[better] = cheapest[better], k, cost[better]
+    return places[every, first], places[every, second]
 
 
 def _counts(words: DataFrame) -> np.ndarray:
     """How many bigrams of all words fall into each cell."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CELLS, np.int64)
+        total = np.zeros(CELLS + 1, np.int64)
         for batch in batches:
-            for word in batch["word"]:
-                np.add.at(total, _cell(_cells(word)), 1)
-        at = np.flatnonzero(total)
+            total += np.bincount(Letters(batch["word"].tolist()).cell, minlength=CELLS + 1)
+        at = np.flatnonzero(total[:CELLS])
         yield pd.DataFrame({"cell": at, "n": total[at]})
 
     cells = words.select("word").mapInPandas(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
@@ -77,64 +123,45 @@ def _counts(words: DataFrame) -> np.ndarray:
     return total
 
 
-def prefix_of(word: str, counts: np.ndarray, rank: np.ndarray) -> list[Gram]:
-    """The rarest bigrams of a word, with every place of the last of them."""
-    gram = _cells(word)
-    cell = _cell(gram)
-    order = rank[cell] << 42 | gram
-    last = np.sort(order)[min(PREFIX, len(order)) - 1]
-    at = np.flatnonzero(order <= last)
-    return list(zip(order[at].tolist(), at.tolist(), counts[cell[at]].tolist(), strict=True))
-
-
-def pivots_of(prefix: list[Gram]) -> list[Gram]:
-    """The two bigrams of a prefix, given by place, that do not overlap and are rarest together."""
-    best, cheapest, waiting = None, None, []
-    for gram in prefix:
-        while waiting and waiting[0][1] <= gram[1] - 2:
-            before = waiting.pop(0)
-            if cheapest is None or before[2] < cheapest[2]:
-                cheapest = before
-        if cheapest and (best is None or cheapest[2] + gram[2] < best[0][2] + best[1][2]):
-            best = [cheapest, gram]
-        waiting.append(gram)
-    return best
-
-
-def _signatures(words: DataFrame) -> DataFrame:
-    """Rows (word, length, ends, prefix, pivots); ``ends`` is the last bigram of the prefix in their order."""
-    counts = _counts(words)
-    rank = np.empty(CELLS, np.int64)
-    rank[np.argsort(counts, kind="stable")] = np.arange(CELLS)
-    shared = words.sparkSession.sparkContext.broadcast((counts, rank))
-
-    def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for word in batch["word"]:
-                prefix = prefix_of(word, *shared.value)
-                places = [[{"gram": g, "place": p} for g, p, _ in grams] for grams in (prefix, pivots_of(prefix))]
-                rows.append((word, len(word), max(g for g, _, _ in prefix), *places))
-            yield pd.DataFrame(rows, columns=["word", "length", "ends", "prefix", "pivots"])
+def _keys(words: DataFrame) -> DataFrame:
+    """Rows (key, id, sought): the keys that each word is filed under and, with ``sought``, those it is looked up by."""
+    shared = words.sparkSession.sparkContext.broadcast(_counts(words))
 
-    grams = "array<struct<gram: long, place: int>>"
-    return words.select("word").mapInPandas(signed, f"word string, length int, ends long, prefix {grams}, pivots {grams}")
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            letters, ids = Letters(batch["word"].tolist()), batch["id"].to_numpy()
+            prefix = letters.prefixes(shared.value)
+            first, second = pivots(prefix, shared.value[letters.cell[prefix]])
+            left, whole = letters.without_each()
+            # The pivot that an error at each letter does not hit; a whole word is looked up by both.
+            second_there = second[letters.word]
+            unhurt = np.where(np.arange(len(left)) < second_there, second_there, first[letters.word])
+            seek = [(left, unhurt, letters.word), *((whole, place, slice(None)) for place in (first, second))]
+            file = [(hashes, prefix[word, k], word) for k in range(PREFIX)
+                    for hashes, word in ((left, letters.word), (whole, slice(None)))]
+            for sought, parts in ((True, seek), (False, file)):
+                keys = np.concatenate([_mixed(hashes ^ _mixed(letters.gram[place])) for hashes, place, _ in parts])
+                yield pd.DataFrame({"key": keys.view(np.int64), "id": np.concatenate([ids[word] for _, _, word in parts]),
+                                    "sought": sought})
+
+    return words.select("word", "id").mapInPandas(keyed, "key long, id long, sought boolean")
 
 
 def near_words(words: DataFrame, folder: str) -> DataFrame:
-    """Rows (word, other) for all near words among different words of four characters or more, both ways."""
-    signed = stored(_signatures(words), f"{folder}/signatures")
-    filed = signed.select(F.col("word").alias("other"), "length", F.col("ends").alias("other_ends"), F.inline("prefix"))
-    # How much longer the other word is, and how far the pivot has moved in it.
-    moves = F.array(*(F.struct(F.lit(a).alias("longer"), F.lit(b).alias("on"))
-                      for a, b in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))))
-    sought = (signed.select("word", "length", "ends", F.inline("pivots"))
-              .select("word", "length", "ends", "gram", "place", F.inline(moves))
-              .select("word", "ends", "gram", (F.col("length") + F.col("longer")).alias("length"),
-                      (F.col("place") + F.col("on")).alias("place")))
-    found = sought.join(filed, ["gram", "length", "place"]).where(
-        (F.col("ends") <= F.col("other_ends")) & (F.levenshtein("word", "other", 1) == 1)).select("word", "other")
-    return found.union(found.select("other", "word")).distinct()
+    """Rows (word, n, other, other_n) for all near words, both ways.
+
+    ``words`` holds different words of four characters or more: id, word, n.
+    """
+    keys = stored(_keys(words), f"{folder}/keys")
+    filed = keys.where("not sought").select("key", F.col("id").alias("other_id"))
+    pairs = keys.where("sought").join(filed, "key").where("id <> other_id").select(
+        F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")).distinct()
+    other = words.select(F.col("id").alias("other_id"), F.col("word").alias("other"), F.col("n").alias("other_n"))
+    near = pairs.join(words, "id").join(other, "other_id").where(F.levenshtein("word", "other", 1) == 1)
+    ways = F.array(F.struct("word", "n", "other", "other_n"),
+                   F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"),
+                            F.col("n").alias("other_n")))
+    return near.select(F.inline(ways))
 
 
 def _roots(forms: DataFrame, folder: str) -> DataFrame:
@@ -160,10 +187,9 @@ def group_variants(occurrences: DataFrame, min_length: int = MIN_LENGTH, min_cou
     if min_length < 4:
         raise ValueError("words need four characters for two bigrams that do not overlap")
     folder = run_folder(occurrences.sparkSession, "spelling")
-    words = stored(occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-                   .where(F.col("n") >= min_count), f"{folder}/words")
-    other = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"))
-    near = stored(near_words(words, folder).join(other, "other").groupBy("word").agg(
+    counted = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    words = stored(counted.where(F.col("n") >= min_count).withColumn("id", F.monotonically_increasing_id()), f"{folder}/words")
+    near = stored(near_words(words, folder).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min_by("other", F.struct(-F.col("other_n"), F.col("other"))).alias("top"),
         F.max("other_n").alias("top_n")), f"{folder}/near")
     meant = F.col("top_n") >= dominance * F.col("n")

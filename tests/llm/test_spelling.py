@@ -61,12 +61,19 @@ def test_forms_lead_to_the_root(spark):
 
 def test_pivots_are_the_rarest_pair_without_overlap():
     rng = random.Random(1)
-    for _ in range(300):
-        places = sorted(rng.sample(range(9), rng.randrange(3, 7)))
-        prefix = [(k, place, rng.randrange(20)) for k, place in enumerate(places)]
-        apart = [a[2] + b[2] for a, b in combinations(prefix, 2) if b[1] - a[1] >= 2]
-        one, other = spelling.pivots_of(prefix)
-        assert other[1] - one[1] >= 2 and one[2] + other[2] == min(apart)
+    places = np.array([sorted(rng.sample(range(9), 4)) for _ in range(300)])
+    costs = np.array([[rng.randrange(20) for _ in range(4)] for _ in range(300)])
+    for place, cost, one, other in zip(places, costs, *spelling.pivots(places, costs), strict=True):
+        at = {p: c for p, c in zip(place, cost, strict=True)}
+        assert other - one >= 2
+        assert at[one] + at[other] == min(at[a] + at[b] for a, b in combinations(place, 2) if b - a >= 2)
+
+
+def test_hashes_without_a_letter_are_those_of_the_shorter_word():
+    words = ["banana", "ab", "été"]
+    left, _ = spelling.Letters(words).without_each()
+    shorter = [w[:k] + w[k + 1:] for w in words for k in range(len(w))]
+    assert left.tolist() == spelling.Letters(shorter).without_each()[1].tolist()
 
 
 def test_letter_runs(spark):
@@ -80,4 +87,3 @@ def test_empty_table_and_too_short_words(spark):
     assert spelling.group_variants(none).count() == 0
     with pytest.raises(ValueError, match="four characters"):
         spelling.group_variants(none, min_length=3)
-    assert spelling.prefix_of("aaaa", np.zeros(spelling.CELLS, np.int64), np.arange(spelling.CELLS))[-1][1] == 2
