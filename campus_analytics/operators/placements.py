@@ -15,6 +15,7 @@ from campus_analytics.functions import expressions as X
 from campus_analytics.operators.cleaning import clean_placements
 from campus_analytics.operators.ranking import complete_domain, top_k, whole
 from campus_analytics.operators.summary import FactSet, fact_set, facts
+from campus_analytics.sources.tables import materialize
 
 ALL_SETS = ("all", "department", "band", "status", "gender", "company", "skill")
 
@@ -192,7 +193,8 @@ def label_audit(clean: DataFrame, sample_size: int = 5) -> DataFrame:
     """
     label = X.normalize_label("placement")
     unmapped = clean.filter(~X.is_known_placement_label("placement") & (label != "unknown"))
-    per_label = unmapped.groupBy(label.alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    # Read twice below, but counted in one scan.
+    per_label = materialize(unmapped.groupBy(label.alias("label")).agg(F.count(F.lit(1)).alias("n")))
     total = per_label.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long")).scalar()
     # A row-number filter plans as a per-task limit before the single merge,
     # so however many distinct labels there are, only a few reach one task.

@@ -10,6 +10,8 @@ folder (see ``sources.tables.output_root``) and return what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from campus_analytics.operators import (
 )
 from campus_analytics.plans import charts, metric_table, questions, report
 from campus_analytics.sources import tables as T
-from campus_analytics.sources import uploads
+from campus_analytics.sources import csv_files, uploads
 from campus_analytics.streaming import state
 
 
@@ -341,8 +343,8 @@ def classify_questions(spark, data_dir):
 
 
 def tag_question_departments(spark, data_dir):
-    qs, known, _ = _question_inputs(spark, data_dir)
-    return questions.tag_departments(qs, known)
+    qs = T.read_table(spark, data_dir, T.QUESTION_TABLE).select("question_id", "question")
+    return questions.tag_departments(qs, known_departments(spark, data_dir))
 
 
 def lookup_question_metrics(spark, data_dir):
@@ -399,6 +401,15 @@ def conform_uploads(spark, data_dir):
     )
 
 
+def _metrics_of_records(records: dict[str, DataFrame]) -> DataFrame:
+    """The metric table over raw record tables, given by dataset."""
+    return metric_table.metric_table(*_shared_facts(
+        exams.exam_facts(cleaning.clean_exams(records["exam"]), exams.ALL_SETS),
+        placements.placement_facts(cleaning.clean_placements(records["placement"]), placements.ALL_SETS),
+        faculty.review_facts(cleaning.clean_reviews(records["faculty"]), faculty.ALL_SETS),
+    ))
+
+
 def build_metrics_from_uploads(spark, data_dir):
     """Turn the usable uploaded files into the metric table; write it and return it.
 
@@ -411,15 +422,27 @@ def build_metrics_from_uploads(spark, data_dir):
     aside = parsed.filter(F.col("status") != "ok").select("file_name", "dataset", "status")
     T.write_result(spark, aside, "uploads_set_aside")
     records = uploads.records_of(parsed.filter(F.col("status") == "ok"))
-    facts = _shared_facts(
-        exams.exam_facts(cleaning.clean_exams(
-            uploads.records_table(records, "exam", cleaning.EXAM_COLUMNS)), exams.ALL_SETS),
-        placements.placement_facts(cleaning.clean_placements(
-            uploads.records_table(records, "placement", cleaning.PLACEMENT_COLUMNS)), placements.ALL_SETS),
-        faculty.review_facts(cleaning.clean_reviews(
-            uploads.records_table(records, "faculty", cleaning.FACULTY_COLUMNS)), faculty.ALL_SETS),
-    )
-    return T.write_result(spark, metric_table.metric_table(*facts), "uploads_metric_table")
+    tables = {dataset: uploads.records_table(records, dataset, columns)
+              for dataset, columns in csv_files.DATASET_COLUMNS.items()}
+    return T.write_result(spark, _metrics_of_records(tables), "uploads_metric_table")
+
+
+def build_metrics_from_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Turn the CSV files in storage into the metric table; write it and return it.
+
+    ``folders`` names the folder of each dataset: exam, placement and faculty.
+    Files may be of any size and are read in splits. Those that cannot be used are
+    set aside whole and listed with their status in the result ``files_set_aside``.
+    """
+    work = T.fresh_output_dir(spark, "csv-work")
+    found = {dataset: csv_files.read_files(spark, folders[dataset], dataset, f"{work}/{dataset}")
+             for dataset in csv_files.DATASET_COLUMNS}
+    status = reduce(DataFrame.unionByName, [files.status for files in found.values()])
+    T.write_result(spark, status.where("status <> 'ok'").select("file_name", "dataset", "status"), "files_set_aside")
+    metrics = T.write_result(spark, _metrics_of_records({d: files.records for d, files in found.items()}),
+                             "files_metric_table")
+    T.remove_folder(spark, work)
+    return metrics
 
 
 def load_shape_report(spark, data_dir):
@@ -440,8 +463,9 @@ def validate_sections(spark, data_dir):
 def build_report_document(spark, data_dir):
     """Compute the JSON report, write it as one text file and return it."""
     records = T.read_records(spark, data_dir)
-    doc = report.report_document(*_all_facts(spark, data_dir), status=quality.validate_all(*records),
-                                 more=report.rates_of_all_rows(records[1]))
+    facts = _all_facts(spark, data_dir)
+    doc = report.report_document(*facts, status=quality.validate_all(*records, facts),
+                                 more=report.metrics_of_raw_tables(*records))
     path = T.fresh_output_dir(spark, "report")
     report.write_document(doc, path)
     return spark.read.text(path).withColumnRenamed("value", "document")

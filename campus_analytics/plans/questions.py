@@ -10,8 +10,8 @@ Steps:
 * :func:`classify` labels each text with at most one intent per domain
   (placement, exam, faculty) and the list length ``n`` of list intents.
 * :func:`tag_departments` finds the longest known department named as a
-  whole word, as an equi-join between the text's word-boundary spans and the
-  department names (no pairwise regex matching of texts and names).
+  whole word, by an equi-join between the words of the text and the first words
+  of the names (no pairwise matching of texts and names).
 * :func:`lookup` fetches the values each intent asks for: a department's or
   the overall value, or the first ``n`` entries of a ranking.
 * :func:`answer` gathers the facts of each text into one status and text.
@@ -132,64 +132,48 @@ def classify(questions: DataFrame) -> DataFrame:
 
 # Department tagging --------------------------------------------------------
 
-def _word_char(c: Column) -> Column:
-    """True for a Unicode letter, digit or underscore."""
-    return c.rlike(r"^[\p{L}\p{Nd}_]$")
+# Letters, digits and the underscore make words; a name must begin and end where words do.
+_WORD = r"[\p{L}\p{Nd}_]"
+_RUNS = _WORD + r"+|[^\p{L}\p{Nd}_]+"
 
 
-def boundary_spans(texts: DataFrame, text_col: str, max_len: str) -> DataFrame:
-    """(text_col, span): substrings of the upper-cased text between word boundaries.
+def _runs(text: Column) -> Column:
+    """The different runs of word characters and of other characters in a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_RUNS), F.lit(0)))
 
-    A boundary lies where a word character meets a non-word character (or
-    the text's edge). A known name occurs "as a whole word" exactly when it
-    equals the substring between two boundaries, so these spans, no longer
-    than the ``max_len`` column, are the only candidates. Word flags and
-    boundaries are computed once per text, in separate projections, so the
-    work per text grows with the number of boundary pairs.
+
+def _index_run(name: Column) -> Column:
+    """The run a name is filed under: its first word or, without any, all of it.
+
+    Every text that names it has this run, whole.
     """
-    upper = F.upper(F.col(text_col))
-    n = F.length(upper)
-    flags = texts.select(
-        F.col(text_col), F.col(max_len).alias("_max"), upper.alias("_u"), n.alias("_n"),
-        F.when(n > 0, F.transform(F.sequence(F.lit(1), n),
-                                  lambda k: _word_char(F.substring(upper, k, 1))))
-        .otherwise(F.array().cast("array<boolean>")).alias("_w"),
-    )
-    n, w = F.col("_n"), F.col("_w")
+    word = F.regexp_extract(name, _WORD + "+", 0)
+    return F.when(word != "", word).otherwise(name)
 
-    def word_at(k):  # 0-based position; outside the text is not a word character
-        return F.when((k >= 0) & (k < n), F.element_at(w, k + 1)).otherwise(F.lit(False))
 
-    bounded = flags.select(
-        text_col, "_max", "_u",
-        F.filter(F.sequence(F.lit(0), n), lambda k: word_at(k - 1) != word_at(k)).alias("_b"),
-    )
-    b, u = F.col("_b"), F.col("_u")
-    spans = F.flatten(F.transform(
-        b,
-        lambda i: F.transform(
-            F.filter(b, lambda j: (j > i) & (j - i <= F.col("_max"))),
-            lambda j: F.substring(u, i + 1, j - i),
-        ),
-    ))
-    return bounded.select(F.col(text_col), F.explode(spans).alias("span"))
+def _whole_word_pattern(name: Column) -> Column:
+    """Regular expression that finds ``name`` where it has a word boundary on either side."""
+    literal = F.concat(F.lit("\\Q"), F.replace(name, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    before = F.when(name.rlike("^" + _WORD), f"(?<!{_WORD})").otherwise(f"(?<={_WORD})")
+    after = F.when(name.rlike(_WORD + "\\z"), f"(?!{_WORD})").otherwise(f"(?={_WORD})")
+    return F.concat(before, literal, after)
 
 
 def tag_text(texts: DataFrame, departments: DataFrame, text_col: str = "question") -> DataFrame:
     """(text_col, department): the longest known department each text names, or null.
 
     ``departments`` holds upper-cased names in a ``department`` column. Ties
-    between equally long names go to the smallest in binary order.
+    between equally long names go to the smallest in binary order. Names are
+    indexed by their first word and joined to the words of the texts; only names
+    found so are looked for, so the length of other names costs nothing.
     """
-    names = departments.filter(X.non_blank("department")).select("department").distinct()
-    longest = names.agg(F.max(F.length("department"))).scalar()
-    # The longest name's length, as a column: subqueries may not sit inside
-    # the higher-order functions that enumerate the spans.
-    non_null = texts.filter(F.col(text_col).isNotNull()).withColumn(
-        "_max_len", F.coalesce(longest, F.lit(0))
-    )
-    spans = boundary_spans(non_null, text_col, "_max_len").distinct()
-    hits = spans.join(names, spans["span"] == names["department"]).select(text_col, "department")
+    department = F.col("department")
+    names = departments.filter(X.non_blank("department")).select("department").distinct().select(
+        "department", _index_run(department).alias("_run"), _whole_word_pattern(department).alias("_pattern"))
+    upper = F.upper(F.col(text_col))
+    runs = texts.filter(F.col(text_col).isNotNull()).select(
+        F.col(text_col), upper.alias("_upper"), F.explode(_runs(upper)).alias("_run"))
+    hits = runs.join(names, "_run").where(F.regexp_like("_upper", F.col("_pattern")))
     best = hits.groupBy(text_col).agg(
         F.min_by("department", F.struct(-F.length("department"), F.col("department")))
         .alias("department")
@@ -208,11 +192,15 @@ def tag_departments(questions: DataFrame, departments: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sources:
-    """Per-table fact summaries, each holding the sets lookups need."""
+    """Per-table fact summaries, each holding the sets lookups need.
+
+    ``rankings`` are their :func:`list_entries`, if those have been numbered before.
+    """
 
     exam: DataFrame
     placement: DataFrame
     faculty: DataFrame
+    rankings: DataFrame | None = None
 
 
 def single_values(src: Sources) -> DataFrame:
@@ -262,20 +250,23 @@ def single_values(src: Sources) -> DataFrame:
 
 
 def list_entries(src: Sources) -> DataFrame:
-    """(intent, rank, key, value): all entries of each ranking."""
+    """(intent, rank, key, value): all entries of each ranking.
+
+    Subjects keep the rank of the unrounded means; all others are ranked by value.
+    """
+    subjects = exams.top_subjects(src.exam, MAX_TOP_SUBJECTS)
     sources = {
-        "top_companies": (placements.company_counts(src.placement), "company", "n"),
-        "top_skills": (placements.skill_counts(src.placement), "skill", "n"),
-        "top_subjects": (exams.top_subjects(src.exam, MAX_TOP_SUBJECTS)
-                         .select("subject", "avg_mark"), "subject", "avg_mark"),
-        "top_faculty": (faculty.rating_by_faculty(src.faculty), "faculty", "avg_rating"),
-        "top_courses": (faculty.rating_by_course(src.faculty), "course", "avg_rating"),
+        "top_companies": (placements.company_counts(src.placement), "company", "n", F.col("n")),
+        "top_skills": (placements.skill_counts(src.placement), "skill", "n", F.col("n")),
+        "top_subjects": (subjects, "subject", "avg_mark", -F.col("rank")),
+        "top_faculty": (faculty.rating_by_faculty(src.faculty), "faculty", "avg_rating", F.col("avg_rating")),
+        "top_courses": (faculty.rating_by_course(src.faculty), "course", "avg_rating", F.col("avg_rating")),
     }
     entries = reduce(DataFrame.unionByName, [
         df.select(F.lit(intent).alias("intent"), F.col(key).cast("string").alias("key"),
-                  F.col(value).cast("double").alias("value"))
-        for intent, (df, key, value) in sources.items()])
-    numbered = number_rows(entries, F.col("intent"), F.col("value").desc(), F.col("key"))
+                  F.col(value).cast("double").alias("value"), order.cast("double").alias("order"))
+        for intent, (df, key, value, order) in sources.items()])
+    numbered = number_rows(entries, F.col("intent"), F.col("order").desc(), F.col("key"))
     first = numbered.groupBy("intent").agg(F.min("position").alias("first"))
     return numbered.join(first, "intent").select(
         "intent", (F.col("position") - F.col("first") + 1).cast("int").alias("rank"), "key", "value")
@@ -315,7 +306,7 @@ def lookup_text(labels: DataFrame, tags: DataFrame, src: Sources,
     lists = tagged.filter(F.col("intent").isin(*LIST_INTENTS)).select(
         text_col, "domain", "intent", "n"
     )
-    entries = list_entries(src)
+    entries = list_entries(src) if src.rankings is None else src.rankings
     lists = lists.join(entries.groupBy("intent").agg(F.max("rank").alias("size")), "intent", "left")
     block = lambda rank: F.floor((rank - 1) / RANKS_PER_BLOCK)
     wanted = lists.filter("n > 0 and size is not null").withColumn(
@@ -381,7 +372,11 @@ def _intent_order(intent: Column) -> Column:
 
 
 def answer_text(lookups: DataFrame, texts: DataFrame, text_col: str = "question") -> DataFrame:
-    """(text_col, status, answer) for every text of ``texts``."""
+    """(text_col, status, answer) for every text of ``texts``.
+
+    An answer is one text, so a list has to fit in it: who asks for the top
+    900,000,000 recruiters gets all there are in one string.
+    """
     blank = is_blank(F.col(text_col))
     # One fragment per (text, intent): list members joined in rank order.
     per_intent = lookups.groupBy(text_col, "domain", "intent").agg(

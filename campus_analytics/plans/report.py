@@ -8,10 +8,10 @@ Only small aggregated rows reach the final single-row aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campus_analytics.operators import exams, faculty, placements
+from campus_analytics.operators import cleaning, exams, faculty, placements
 from campus_analytics.operators.summary import fact_set
 from campus_analytics.plans import metric_table as M
 
@@ -94,10 +94,26 @@ def report_document(e_fx: DataFrame, p_fx: DataFrame, r_fx: DataFrame, status: D
                       .alias("document"))
 
 
-def rates_of_all_rows(placement_raw: DataFrame) -> DataFrame:
-    """Metric rows of the placement rate that also counts rows without a package."""
-    return M._long(placements.rate_all_rows(placement_raw), "placement", "placement_rate_all_rows",
-                   "department", "rate")
+def metrics_of_raw_tables(exam_raw: DataFrame, placement_raw: DataFrame, faculty_raw: DataFrame) -> DataFrame:
+    """Metric rows that need the raw tables: the placement rate of all rows, and the audits.
+
+    Audits list the values to review by rank, and counts of rows under a key of their own.
+    """
+    types = exams.exam_type_audit(cleaning.clean_exams(exam_raw))
+    labels = placements.label_audit(cleaning.clean_placements(placement_raw))
+    dropped = faculty.dropped_review_audit(faculty_raw)
+    value = F.lit(None).cast("double").alias("value")
+    return M._union([
+        M._long(placements.rate_all_rows(placement_raw), "placement", "placement_rate_all_rows", "department", "rate"),
+        M._long(types.select("exam_type", value, F.row_number().over(Window.orderBy("exam_type")).alias("rank")),
+                "exam", "exam_type_audit", "exam_type", "value", "rank"),
+        M._long(labels, "placement", "placement_label_audit", None, "n_unmapped"),
+        M._long(labels.select(F.posexplode("sample").alias("at", "label")).select("label", value, (F.col("at") + 1).alias("rank")),
+                "placement", "placement_label_audit", "label", "value", "rank"),
+        M._long(dropped.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("key"), F.col(name).alias("value")) for name in ("n_rows", "n_dropped")]))),
+            "faculty", "dropped_review_audit", "key", "value"),
+    ])
 
 
 def write_document(document: DataFrame, path: str) -> str:

@@ -90,7 +90,14 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
                      partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` and read it back, cutting the lineage at a durable table."""
     write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    # With the schema given, a partitioned write of no rows can be read back too.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate tables; only for folders that the same run has made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:

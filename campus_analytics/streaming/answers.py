@@ -1,7 +1,7 @@
 """Streaming question answers: answer questions as they arrive, once each.
 
 The record tables are fixed for the run. Before the stream starts they are
-reduced once to a small snapshot (fact summaries and known departments) in a
+reduced once to a small snapshot (fact summaries, known departments and numbered rankings) in a
 durable folder, so that no micro-batch rescans the record tables. Each
 micro-batch of question files is classified, tagged, looked up and answered
 against the snapshot; its answers are written to ``answers/batch=<id>``,
@@ -36,6 +36,7 @@ def write_snapshot(exam_raw: DataFrame, placement_raw: DataFrame, faculty_raw: D
     facts = spark.read.parquet(f"{snapshot_dir}/facts")
     known = departments.known_from_facts(*S.split(facts))
     known.write.mode("overwrite").parquet(f"{snapshot_dir}/departments")
+    Q.list_entries(Q.Sources(*S.split(facts))).write.mode("overwrite").parquet(f"{snapshot_dir}/rankings")
 
 
 class QuestionAnswerer:
@@ -49,7 +50,7 @@ class QuestionAnswerer:
         spark = batch.sparkSession
         facts = spark.read.parquet(f"{self.snapshot_dir}/facts")
         known = spark.read.parquet(f"{self.snapshot_dir}/departments")
-        src = Q.Sources(*S.split(facts))
+        src = Q.Sources(*S.split(facts), spark.read.parquet(f"{self.snapshot_dir}/rankings"))
         answers = Q.answer_all(batch.select("question_id", "question"), known, src)
         answers.write.mode("overwrite").parquet(f"{self.answers_dir}/batch={batch_id}")
 

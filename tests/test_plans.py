@@ -37,6 +37,19 @@ def test_metric_table_scans_each_table_once(spark, small_dir):
     assert plan.count("ExistingRDD") >= 3
 
 
+def test_label_audit_scans_once(spark, small_dir):
+    # The counts per label are computed first and read twice.
+    plan = plan_of(jobs.placement_label_audit(spark, small_dir))
+    assert "FileScan parquet" not in plan
+
+
+def test_tagging_summarises_no_metric(spark, small_dir):
+    plan = plan_of(jobs.tag_question_departments(spark, small_dir))
+    for column in ("marks", "company", "skills", "course_taught"):
+        assert f"sum({column}" not in plan
+    assert "ReadSchema: struct<marks:string,department:string>" in plan
+
+
 def test_no_nested_loop_or_cartesian_joins(spark, small_dir):
     from campus_analytics.operators import quality
     from campus_analytics.plans import report

@@ -79,6 +79,35 @@ def test_made_up_tag_cases(spark):
     assert got[4] == " CSE" and got[5] == "COMPUTER ENGINEERING"
 
 
+def test_long_and_wordless_names(spark):
+    """Made-up names: one of 500 characters, some without any letter, and one that looks like a pattern."""
+    names = ["X Y " * 125, "&&", "-", "X", "A\\E.B", "R&D", "D"]
+    texts = ["x y z", "a&&b", "a && b", "a-b", "a\\e.b", "a.b", "r&d", "r & d", "x y " * 126, "x " * 3000]
+    qs = spark.createDataFrame(list(enumerate(texts)), "question_id long, question string")
+    deps = spark.createDataFrame([(n,) for n in names], "department string")
+    got = {r.question_id: r.department for r in Q.tag_departments(qs, deps).collect()}
+    assert got == {i: python_tag(t, names) for i, t in enumerate(texts)}
+    assert [got[i] for i in (1, 4, 6)] == ["&&", "A\\E.B", "R&D"]
+
+
+def test_subjects_keep_the_order_of_unrounded_means(spark):
+    """Made-up marks: Zoo has a mean of 80.004 and Art one of 80.001, which round alike."""
+    marks = [("Zoo", 80.004), ("Art", 80.001), ("Law", 70.0)]
+    clean = jobs.cleaning.clean_exams(spark.createDataFrame(
+        [("1", s, str(m), None, "CSE", "mid") for s, m in marks],
+        "prn string, subjects string, marks string, date string, department string, exam_type string"))
+    exam = jobs.exams.exam_facts(clean, ["all", "department", "subject"])
+    none = jobs.placements.placement_facts(jobs.cleaning.clean_placements(spark.createDataFrame(
+        [], "placement string, department string, package_lpa string, cgpa string, gender string")))
+    reviews = jobs.faculty.review_facts(jobs.cleaning.clean_reviews(spark.createDataFrame([], "review string")))
+    asked = spark.createDataFrame([(1, "top 2 subjects")], "question_id long, question string")
+    departments = spark.createDataFrame([("CSE",)], "department string")
+    src = Q.Sources(exam, none, reviews)
+    found = Q.lookup_all(asked, departments, src).orderBy("rank").collect()
+    assert [(r["rank"], r.key, r.value) for r in found] == [(1, "Zoo", 80.0), (2, "Art", 80.0)]
+    assert Q.answer_all(asked, departments, src).first().answer == "top subjects: Zoo (80.0), Art (80.0)."
+
+
 def test_repeated_texts_get_identical_answers(spark, medium_dir):
     answers = jobs.answer_questions(spark, medium_dir)
     qs = spark.read.parquet(f"{medium_dir}/questions.parquet")

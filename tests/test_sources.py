@@ -24,12 +24,12 @@ def test_csv_round_trip_equals_the_table(spark, small_dir):
      .option("nullValue", "NA").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(folder + "/placement"))
-    back = csv_files.read_records(spark, folder + "/placement", "placement")
-    got = back.select(*cols).groupBy(*cols).count()
+    back = csv_files.read_files(spark, folder + "/placement", "placement", folder + "/work")
+    got = back.records.select(*cols).groupBy(*cols).count()
     want = raw.select(*[cleaning.X.null_tokens(F.col(c)).alias(c) for c in cols]).groupBy(
         *cols).count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    status = csv_files.file_status_at(spark, folder + "/placement", "placement").collect()
+    status = back.status.collect()
     assert {r.status for r in status} == {"ok"}
     assert sum(r.n_rows for r in status) == raw.count()
 
@@ -39,7 +39,7 @@ def test_latin1_file_and_alias_headers(spark):
     # Made-up file for the test: ISO-8859-1 bytes and aliased headers.
     with open(os.path.join(folder, "f.csv"), "wb") as fh:
         fh.write("Fac_Name ,review,Course\nJosé,4,Álgebra\n".encode("iso-8859-1"))
-    rows = csv_files.read_records(spark, folder, "faculty").collect()
+    rows = csv_files.read_files(spark, folder, "faculty", folder + "/work").records.collect()
     assert [(r.faculty, r.review, r.course_taught) for r in rows] == [("José", "4", "Álgebra")]
 
 
