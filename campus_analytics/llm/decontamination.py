@@ -11,14 +11,20 @@ Before the join, the corpus side is thinned by a bitmap of the benchmark's
 hashes. Its size is fixed: a larger benchmark lets more rows through to the join
 and changes no result.
 
-Defined results for odd input: null and empty texts match nothing; a benchmark
-item with fewer than six words is too common to be evidence and matches nothing;
-repeated documents or items are reported once per doc_id and item_id; empty tables
+A benchmark item with fewer than six words is too common in running text to be
+evidence. It matches where it is a whole line of a document, word for word.
+
+In scripts without spaces between words (Chinese, Japanese, Thai and their like),
+every character counts as a word.
+
+Defined results for odd input: null and empty texts match nothing; very long texts
+are hashed piece by piece; repeated documents or items are reported once per doc_id and item_id; empty tables
 give an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
 
+import re
 import string
 import zlib
 from collections.abc import Iterator
@@ -42,11 +48,17 @@ CHUNK_CHARS = 2 << 20  # text that is hashed at a time
 _SPAN = max(map(len, MASKS))
 _BEFORE = WINDOW - 1
 _CONTEXT = _BEFORE + _SPAN + WINDOW - 1
+SHORT = len(MASKS[0].replace("0", ""))  # words that seeds need
+_PUNCTUATION = re.compile("[\u00a1-\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+                       "\U00020000-\U0003ffff])")
 _SPACES = bytes(32 if chr(i) in string.punctuation else i for i in range(256))
 _MIX = np.random.default_rng(13).integers(1 << 62, size=(len(MASKS), _SPAN), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _words(text: str | None) -> list[bytes]:
+    if text and not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", _PUNCTUATION.sub(" ", text))
     return (text or "").lower().encode("utf-8", "replace").translate(_SPACES).split()
 
 
@@ -124,6 +136,36 @@ def _agreeing(one: pd.Series, other: pd.Series) -> pd.Series:
     return pd.Series((sums[:, WINDOW:] - sums[:, :-WINDOW]).max(axis=1))
 
 
+def _short_lines(texts: DataFrame, id_column: str, whole_text: bool) -> DataFrame:
+    """Rows (id, line, n_words, position): lines of one to five words; of ``whole_text``, only all of it as one line."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for i, text in zip(batch["id"], batch["text"], strict=True):
+                position = 0
+                for line in [text] if whole_text else text.splitlines():
+                    words = _words(line)
+                    if 0 < len(words) < SHORT:
+                        rows.append((i, b" ".join(words), len(words), position))
+                    position += len(words)
+            yield pd.DataFrame(rows, columns=["id", "line", "n_words", "position"])
+
+    rows = texts.where(F.col("text").isNotNull() & F.col(id_column).isNotNull())
+    return rows.select(F.col(id_column).cast("long").alias("id"), "text").mapInPandas(
+        cut, "id long, line binary, n_words int, position long")
+
+
+def _short_items(docs: DataFrame, benchmark: DataFrame, folder: str) -> DataFrame:
+    """Rows (doc_id, item_id, agreeing, position) for short items that are a line of a document."""
+    items = stored(_short_lines(benchmark, "item_id", whole_text=True).select("line", F.col("id").alias("item_id")).distinct(),
+                   f"{folder}/short-items")
+    if items.isEmpty():
+        docs = docs.limit(0)  # no need to read them for this
+    lines = _short_lines(docs, "doc_id", whole_text=False)
+    return lines.join(items, "line").select(F.col("id").alias("doc_id"), "item_id", F.col("n_words").alias("agreeing"), "position")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """Pairs of document and benchmark item that share a passage.
 
@@ -137,7 +179,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     items = items.select("key", F.col("id").alias("item_id"), "n_words", F.col("context").alias("item_context"))
     agreeing = F.pandas_udf(_agreeing, "int")("context", "item_context")
     pairs = hits.join(items, "key").withColumn("agreeing", agreeing)
-    return (pairs.where(F.col("agreeing") >= F.ceil(share * F.least("n_words", F.lit(WINDOW))))
+    pairs = pairs.where(F.col("agreeing") >= F.ceil(share * F.least("n_words", F.lit(WINDOW))))
+    return (pairs.select("doc_id", "item_id", "agreeing", "position").union(_short_items(docs, benchmark, folder))
             .groupBy("doc_id", "item_id")
             .agg(F.max("agreeing").alias("agreeing"), F.min("position").alias("first_word"),
                  F.max("position").alias("last_word")))

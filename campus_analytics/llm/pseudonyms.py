@@ -1,6 +1,6 @@
 """Personal numbers and dates replaced by keyed pseudonyms of the same format.
 
-Card numbers, bank accounts, telephone numbers, network addresses, access
+Card numbers, bank accounts, social security and telephone numbers, network addresses, access
 tokens, mail addresses and dates are found by their form and, where the form has
 a check, validated. Each value is a number in the range of its format, and a
 Feistel network under a secret key permutes that range. So equal values get equal
@@ -159,9 +159,10 @@ def _day(text: str, change: Change) -> str | None:
             continue
         if not FIRST_DAY <= day <= LAST_DAY:
             return None
-        new = None
-        # A date that only fits month before day gets one like it, so that the way back reads it the same.
-        while new is None or order == "mdy" and new.day <= 12:
+        new, late = None, date.fromordinal(day).day > 12
+        # Dates up to the 12th of a month and later ones stay apart, so that the day and the month of a
+        # pseudonym read the same in every layout.
+        while new is None or (new.day > 12) != late:
             day = FIRST_DAY + change(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
             new = date.fromordinal(day)
         return sign.join({"y": f"{new.year:04d}", "m": f"{new.month:02d}", "d": f"{new.day:02d}"}[x] for x in order)
@@ -169,11 +170,25 @@ def _day(text: str, change: Change) -> str | None:
 
 
 def _phone(text: str, change: Change) -> str | None:
-    """All digits behind the country code."""
-    if not 9 <= len(re.sub(r"\D", "", text)) <= 15:
+    """All digits behind the country code; the result never looks like a card number."""
+    if not 9 <= len(re.sub(r"\D", "", text)) <= 16:
         return None
-    code = re.match(r"\+\d{1,3}(?=\D)|", text).end()
-    return text[:code] + _symbols(text[code:], ALPHANUMERIC[:10], change, "phone")
+    code = re.match(r"\+\d{1,3}(?=\D)|00[1-9](?:\d{0,2}(?=\D))?|", text).end()
+    while True:
+        text = text[:code] + _symbols(text[code:], ALPHANUMERIC[:10], change, "phone")
+        if not _cards_in(text, lambda start, end: True, lambda value, size, form: value, False):
+            return text
+
+
+def _security(text: str, change: Change) -> str | None:
+    """US social security numbers; areas 000, 666 and from 900, group 00 and serial 0000 are not in use."""
+    in_use = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}")
+    if not in_use.fullmatch(text):
+        return None
+    new = None
+    while new is None or not in_use.fullmatch(new):
+        new = _symbols(new or text, ALPHANUMERIC[:10], change, "security")
+    return new
 
 
 def _token(text: str, change: Change) -> str | None:
@@ -197,8 +212,10 @@ KINDS: tuple[tuple[str, str, Callable[[str, Change], str | None]], ...] = (
     ("iban", r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?\b", _iban),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)", _address),
     ("date", r"(?<![\d.])(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?!\d)", _day),
+    ("security", r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", _security),
     ("card", r"(?<!\d)\d(?:[ -]?\d){12,}(?!\d)", _card),
     ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,12}(?!\d)"
+              r"|(?<![\w+.-])00[1-9]\d{0,2}(?:[ .-]?\d){7,12}(?![\w-])"
               r"|(?<![\w+])\(\d{2,4}\)[ .-]?\d(?:[ .-]?\d){5,9}(?!\d)|(?<![\w+.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])", _phone),
 )
 _FORMS = [(kind, re.compile(form), replace) for kind, form, replace in KINDS]
@@ -251,10 +268,8 @@ def pseudonymise_documents(docs: DataFrame, key: bytes, undo: bool = False) -> D
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus with pseudonyms, under the key in the session's settings.
-
-    Without that setting a fixed key is used, which hides nothing from readers
-    of this code; set a secret one for real data.
-    """
-    key = spark.conf.get(KEY_SETTING, "not secret").encode()
-    return pseudonymise_documents(documents(spark, data_dir), hashlib.sha256(key).digest())
+    """The corpus with pseudonyms, under the secret key in the session's settings."""
+    key = spark.conf.get(KEY_SETTING, "")
+    if not key:
+        raise ValueError(f"set {KEY_SETTING} to a secret key")
+    return pseudonymise_documents(documents(spark, data_dir), hashlib.sha256(key.encode()).digest())

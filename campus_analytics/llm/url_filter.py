@@ -10,7 +10,7 @@ a host with few labelled pages is judged by its domain and suffix.
 
 Defined results for odd input: an address that is null or has no ``://`` has
 an empty host and path, fits no rule and is judged as a page of the empty host;
-a host without any outcome is allowed; an empty table gives an empty result;
+without any outcome, pages that no rule fits are allowed; an empty table gives an empty result;
 repeated rows each get a row; other columns are ignored.
 """
 
@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campus_analytics.llm.tables import PAGES, run_folder, stored
+from campus_analytics.llm.tables import LABELS, PAGES, run_folder, stored
 from campus_analytics.sources.tables import read_table
 
 Rule = tuple[str, str, str]  # host, path prefix, verdict
@@ -34,7 +34,7 @@ RULES: tuple[Rule, ...] = (
     ("org", "/fr/", "allow"),
 )
 
-# Suffixes of two labels under which names are registered.
+# Common suffixes of two labels under which names are registered; pass a full table where it matters.
 TWO_LABEL_SUFFIXES = (
     "ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp", "or.jp",
     "co.kr", "com.br", "com.cn", "com.mx", "com.tr", "com.tw", "co.in", "co.za", "com.ar", "com.sg", "com.hk",
@@ -67,10 +67,10 @@ def best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def with_levels(df: DataFrame) -> DataFrame:
+def with_levels(df: DataFrame, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """Add the registered domain and the suffix of column ``host``."""
     two = F.substring_index("host", ".", -2)
-    long_suffix = two.isin(*TWO_LABEL_SUFFIXES)
+    long_suffix = two.isin(*suffixes)
     return df.withColumns({
         "suffix": F.when(long_suffix, two).otherwise(F.substring_index("host", ".", -1)),
         "domain": F.when(long_suffix, F.substring_index("host", ".", -3)).otherwise(two),
@@ -94,15 +94,27 @@ def _prior_strength(groups: DataFrame) -> float:
     return (1 - r) / r
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def labelled_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows (host, bad) of the pages whose document is labelled.
+
+    The number at the end of a page's address is the doc_id of the document it
+    shows. A page is bad if its document is labelled as poor or toxic.
+    """
+    document = F.regexp_extract(path_of(F.col("url")), r"(\d+)(?:\.html)?/?\z", 1).try_cast("long")
+    bad = (F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
+    shown = pages.select(host_of(F.col("url")).alias("host"), document.alias("shown"))
+    return shown.join(labels.select(F.col("doc_id").alias("shown"), bad.alias("bad")), "shown").select("host", "bad")
+
+
+def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """Posterior share of bad pages of every host: suffix, domain, host, n, share, low.
 
-    ``outcomes`` has one row per labelled page: host and bad (boolean). The
+    ``outcomes`` has one row per labelled page: host and bad (boolean; null does not count). The
     first grouping leaves one row per host; all further steps work on those.
     Only four sums per level reach the driver.
     """
     hosts = with_levels(outcomes.groupBy("host").agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.col("bad").cast("double")), F.lit(0.0)).alias("bad")))
+        F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("double")), F.lit(0.0)).alias("bad")), suffixes)
     hosts = stored(hosts, f"{run_folder(outcomes.sparkSession, 'host-reputation')}/hosts")
     bad, n = hosts.agg(F.sum("bad"), F.sum("n")).first()
     # The corpus-wide share starts from one page of each kind.
@@ -121,19 +133,18 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return groups.select(*keys, "n", "share", "low")
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, outcomes: DataFrame | None = None,
-               block_above: float = BLOCK_ABOVE) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = RULES,
+               block_above: float = BLOCK_ABOVE, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, bad_share, bad_share_low.
 
-    ``outcomes`` (host, bad) are labelled pages. Without them every page of the
-    table is a trial of its host, bad when a rule blocks it, so addresses that
-    no rule reaches inherit what the rules say about their neighbours.
+    ``outcomes`` has a row (host, bad) per labelled page. Pages without a label do
+    not count. A host without any is judged by its domain or else by its suffix.
     """
     ruled = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ruled = ruled.withColumn("best", best_rule(F.col("host"), F.col("path"), rules))
-    if outcomes is None:
-        outcomes = ruled.select("host", F.coalesce(F.col("best.verdict") == "block", F.lit(False)).alias("bad"))
-    reputation = host_reputation(outcomes).select(
+    # Hosts without a label take part with no pages, so that they inherit what is known above them.
+    unlabelled = ruled.select("host", F.lit(None).cast("boolean").alias("bad")).distinct()
+    reputation = host_reputation(outcomes.select("host", "bad").union(unlabelled), suffixes).select(
         "host", F.col("share").alias("bad_share"), F.col("low").alias("bad_share_low"))
     by_host = F.when(F.col("bad_share_low") > block_above, "block").otherwise("allow")
     return ruled.join(reputation, "host", "left").select(
@@ -143,4 +154,5 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, outcomes: DataFr
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page address of the page table."""
-    return judge_urls(read_table(spark, data_dir, PAGES))
+    pages = read_table(spark, data_dir, PAGES)
+    return judge_urls(pages, labelled_outcomes(pages, read_table(spark, data_dir, LABELS)))

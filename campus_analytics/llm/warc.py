@@ -1,7 +1,7 @@
 """Web archives (WARC) compressed with Zstandard dictionaries.
 
 Every task writes one archive file. It trains a dictionary on its first records
-and puts it in a skippable frame at the start of the file; every record is a
+(too few or too small ones serve as the dictionary themselves) and puts it in a skippable frame at the start of the file; every record is a
 frame of its own, so a reader can start at any record. Pages with equal payloads
 are stored once: the page with the largest page_id is the response, the others
 are revisit records that refer to it.
@@ -82,12 +82,12 @@ def record(page_id: int | None, url: str | None, payload: bytes, is_revisit: boo
     return head.encode("utf-8") + block + b"\r\n\r\n"
 
 
-def _dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
-    """A dictionary made from records; none when they are too few or too small for one."""
+def _dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
+    """A dictionary trained on records; where they do not suffice for training, it is made of their text."""
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, records)) // 10), records)
     except (zstandard.ZstdError, ValueError):
-        return None
+        return zstandard.ZstdCompressionDict(b"".join(records)[:DICTIONARY_BYTES], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
 def _archive(records: Iterator[bytes]) -> Iterator[bytes]:
@@ -98,10 +98,11 @@ def _archive(records: Iterator[bytes]) -> Iterator[bytes]:
         size += len(r)
         if size >= TRAINING_BYTES:
             break
-    dictionary = _dictionary(first) if len(first) > 10 else None
-    if dictionary:
-        content = dictionary.as_bytes()
-        yield struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content
+    if not first:
+        return
+    dictionary = _dictionary(first)
+    content = dictionary.as_bytes()
+    yield struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content
     compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_checksum=True)
     for source in (first, records):
         for r in source:

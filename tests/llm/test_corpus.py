@@ -6,6 +6,7 @@ import base64
 import hashlib
 import random
 import re
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,7 +179,8 @@ def test_url_rules_and_reputation(spark):
     urls = {1: "https://A.Example.NET/en/1", 2: "http://x.net/q", 3: "http://x.net?q", 4: "http://example.com/de/1#a",
             5: "http://example.com/fr", 6: "http://notexample.com/de/", 7: None, 8: "no address", 9: "http://o.org/fr/"}
     pages = spark.createDataFrame(list(urls.items()), "page_id long, url string")
-    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages).collect()}
+    none = spark.createDataFrame([], "host string, bad boolean")
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, none).collect()}
     assert got[1] == ("a.example.net", "/en/1", "example.net/en/", "allow") and got[2] == ("x.net", "/q", "net/", "block")
     assert got[3][:3] == ("x.net", "", None) and got[4][2:] == ("example.com/de/", "block")
     assert got[5][2:] == got[6][2:] == (None, "allow") and got[7] == got[8] == ("", "", None, "allow")
@@ -187,3 +189,58 @@ def test_url_rules_and_reputation(spark):
                                      "host string, bad boolean")
     low = {r.host: r.low for r in url_filter.host_reputation(outcomes).collect()}
     assert low["bad.a.com"] > 0.8 > 0.5 > low["new.b.com"] > low["ok.a.com"]
+
+
+def test_hosts_are_judged_by_the_labels_of_their_pages(spark):
+    """Made-up pages: a host with poor documents, a good one, one without labels under the poor one's domain."""
+    pages = spark.createDataFrame(
+        [(k, f"http://a.spam.com/fr/{k}.html?x=1", "k") for k in range(60)] + [(100 + k, f"http://good.com/fr/{100 + k}/", "k") for k in range(60)]
+        + [(900, "http://new.spam.com/fr/no-number", "k"), (901, "http://a.spam.com/other", "k"), (902, "http://elsewhere.com/fr/5000", "k"),
+           (902, "http://elsewhere.com/fr/5000", "k")], "page_id long, url string, host string")
+    labels = spark.createDataFrame([(k, 0, 0) for k in range(50)] + [(50, 1, 1)] + [(100 + k, 1, 0) for k in range(50)],
+                                   "doc_id long, quality int, toxic int")
+    outcomes = url_filter.labelled_outcomes(pages, labels)
+    assert sorted((r.host, r.bad, r["count"]) for r in outcomes.groupBy("host", "bad").count().collect()) == [
+        ("a.spam.com", True, 51), ("good.com", False, 50)]
+    got = url_filter.judge_urls(pages, outcomes, rules=()).collect()
+    assert len(got) == 124
+    assert {r.host for r in got if r.verdict == "block"} >= {"a.spam.com"}
+    assert {r.host for r in got if r.verdict == "allow"} >= {"good.com", "elsewhere.com"}
+    shares = {r.host: r.bad_share for r in got}
+    assert shares["a.spam.com"] > shares["new.spam.com"] > shares["elsewhere.com"] > shares["good.com"]
+    assert url_filter.judge_urls(pages.limit(0), outcomes).count() == 0
+
+
+def test_small_archives_have_a_dictionary():
+    pages = [warc.record(k, "http://a.org/", b"<html>one and the same page</html>", False, None, "2027-01-01T00:00:00Z") for k in range(2)]
+    frames = list(warc._archive(iter(pages)))
+    assert len(frames) == 3 and frames[0].startswith(b"\x5d\x2a\x4d\x18")
+    assert list(warc.records_of(b"".join(frames))) == pages
+    assert len(frames[1]) < 60  # most of the record is in the dictionary
+    assert list(warc._archive(iter([]))) == []
+
+
+def test_equal_dates_get_equal_pseudonyms_in_every_layout():
+    for k in range(0, 400, 7):
+        day = date(2023, 1, 1) + timedelta(k)
+        layouts = ["%Y-%m-%d", "%d/%m/%Y", *(["%m/%d/%Y"] if day.day > 12 else [])]
+        new = {datetime.strptime(pseudonyms.pseudonymise(day.strftime(f), b"k")[0], f) for f in layouts}
+        assert len(new) == 1
+
+
+# Made-up numbers: with the prefix for calls abroad, and social security numbers.
+@pytest.mark.parametrize("text", ["00441632960961", "0044 1632 960961", "+441632960961123", "ssn 123-45-6789"])
+def test_numbers_lead_back_under_many_keys(text):
+    for k in range(60):
+        new, found = pseudonyms.pseudonymise(text, b"%d" % k)
+        assert found and new != text and pseudonyms.pseudonymise(new, b"%d" % k, undo=True)[0] == text
+
+
+def test_pseudonymous_documents(spark, medium_dir):
+    docs = spark.createDataFrame([(1, "ssn 123-45-6789", "x"), (1, "ssn 123-45-6789", "x"), (None, "", "x"), (3, None, "x")],
+                                 "doc_id long, text string, found string")
+    got = pseudonyms.pseudonymise_documents(docs, b"k").collect()
+    assert [(r.doc_id, len(r.found)) for r in got] == [(1, 1), (1, 1), (None, 0), (3, 0)]
+    assert got[0].text == got[1].text != "ssn 123-45-6789" and (got[2].text, got[3].text) == ("", None)
+    with pytest.raises(ValueError, match="secret key"):
+        pseudonyms.pseudonymous_documents(spark, medium_dir)
