@@ -37,6 +37,7 @@ from campus_analytics.sources.tables import read_table
 DICTIONARY_MAGIC = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
 TRAINING_BYTES = 4 << 20  # records from which a file's dictionary is made
+BATCH_BYTES = 1 << 20     # compressed records that go to the writer at a time
 LEVEL = 3
 
 # An empty skippable frame; all its bytes are ASCII.
@@ -131,8 +132,14 @@ def write_archives(pages: DataFrame, path: str, least_payload: int = 0, date: st
         number = lambda x: None if pd.isna(x) else int(x)
         records = (record(number(p), u, bytes(b), r, number(to), date) for batch in batches
                    for p, u, b, r, to in batch.itertuples(index=False, name=None))
+        waiting, size = [], 0
         for frame in _archive(records):
-            yield pd.DataFrame({"frame": [frame]})
+            waiting.append(frame)
+            size += len(frame)
+            if size >= BATCH_BYTES:
+                yield pd.DataFrame({"frame": waiting})
+                waiting, size = [], 0
+        yield pd.DataFrame({"frame": waiting})
 
     frames = rows.mapInPandas(archived, "frame binary")
     # The cast keeps the bytes as they are, and so does the text writer.
