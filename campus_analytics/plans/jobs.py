@@ -21,6 +21,8 @@ from campus_analytics.operators import (
     departments,
     exams,
     faculty,
+    names,
+    odds,
     outcomes,
     placements,
     quality,
@@ -152,6 +154,10 @@ def cgpa_package_correlation(spark, data_dir):
     return outcomes.cgpa_package_correlation(clean_placement_table(spark, data_dir))
 
 
+def placement_odds(spark, data_dir):
+    return odds.placement_odds(clean_placement_table(spark, data_dir))
+
+
 def company_counts(spark, data_dir):
     return placements.company_counts(_placement_facts(spark, data_dir, ["company"]))
 
@@ -326,7 +332,7 @@ def _question_inputs(spark, data_dir):
     The summaries are computed in one scan per table and materialised; the
     known departments are read off their department sets.
     """
-    qs = T.read_table(spark, data_dir, T.QUESTION_TABLE).select("question_id", "question")
+    qs = T.read_table(spark, data_dir, T.QUESTION_TABLE).select("question_id", "question", "asked_at")
     e, p, r = _clean_all(spark, data_dir)
     src = questions.Sources(*_shared_facts(
         exams.exam_facts(e, ["all", "department", "subject"]),
@@ -359,6 +365,11 @@ def answer_questions(spark, data_dir):
     return T.write_result(spark, answers, "answers")
 
 
+def unanswered_questions(spark, data_dir):
+    """The question texts that got no answer, with how often and when last they were asked."""
+    return questions.unanswered(*_question_inputs(spark, data_dir))
+
+
 # Loading, uploads and quality --------------------------------------------------
 
 def _load(spark, data_dir, table, dataset, clean, name):
@@ -389,6 +400,15 @@ def load_faculty_reviews(spark, data_dir):
                  "faculty_reviews")
 
 
+def conform_names(spark, data_dir):
+    """Write the clean tables with one name for all spellings; return the spellings and their names."""
+    clean = dict(zip(names.NAME_COLUMNS, _clean_all(spark, data_dir), strict=True))
+    found = T.write_result(spark, names.spellings(clean), "names")
+    for dataset, table in clean.items():
+        T.write_result(spark, names.with_names(table, dataset, found), f"conformed/{dataset}")
+    return found
+
+
 def upload_load_status(spark, data_dir):
     return uploads.load_status(T.read_table(spark, data_dir, T.UPLOAD_TABLE))
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from campus_analytics.functions import expressions as X
 from campus_analytics.operators import exams, faculty, placements
+from campus_analytics.operators.names import tidy
 from campus_analytics.operators.ranking import number_rows
 
 # Intent rules: per domain, in priority order, the intent and the substrings
@@ -433,20 +434,39 @@ def answer_text(lookups: DataFrame, texts: DataFrame, text_col: str = "question"
     return joined.select(text_col, status.alias("status"), answer.alias("answer"))
 
 
+def answer_texts(texts: DataFrame, departments: DataFrame, src: Sources) -> DataFrame:
+    """(question, status, answer) for every row of ``texts``, which must be different."""
+    lookups = lookup_text(classify_text(texts), tag_text(texts, departments), src)
+    return answer_text(lookups, texts)
+
+
 def answer_all(questions: DataFrame, departments: DataFrame, src: Sources) -> DataFrame:
     """(question_id, status, answer) for every question row."""
-    texts = questions.select("question").distinct()
-    labels = classify_text(texts)
-    tags = tag_text(texts, departments)
-    lookups = lookup_text(labels, tags, src)
-    answers = answer_text(lookups, texts)
+    answers = answer_texts(questions.select("question").distinct(), departments, src)
     return join_on_text(questions, answers).select("question_id", "status", "answer")
 
 
+def unanswered(questions: DataFrame, departments: DataFrame, src: Sources) -> DataFrame:
+    """(question, n_asked, n_not_found, n_no_match, last_asked): texts that some asking got no answer to.
+
+    Texts are compared in lower case and with tidied white space. ``n_asked`` also counts
+    askings that were answered, since an extra space can hide a trigger phrase. Blank
+    questions are left out. Askings are counted per text before anything is joined.
+    """
+    asked = questions.where(~is_blank(F.col("question"))).groupBy("question").agg(
+        F.count(F.lit(1)).alias("n"), F.max("asked_at").alias("last"))
+    status = answer_texts(asked.select("question"), departments, src).select("question", "status")
+    rows = join_on_text(asked, status).withColumn("question", F.lower(tidy(F.col("question"))))
+    failed = F.col("status").isin("not_found", "no_match")
+    count = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("long")
+    return rows.groupBy("question").agg(
+        count(F.lit(True)).alias("n_asked"), count(F.col("status") == "not_found").alias("n_not_found"),
+        count(F.col("status") == "no_match").alias("n_no_match"), F.max(F.when(failed, F.col("last"))).alias("last_asked"),
+    ).where("n_not_found + n_no_match > 0")
+
+
 def lookup_all(questions: DataFrame, departments: DataFrame, src: Sources) -> DataFrame:
     """(question_id, domain, intent, key, value, rank, status) for every question."""
     texts = questions.select("question").distinct()
-    labels = classify_text(texts)
-    tags = tag_text(texts, departments)
-    lookups = lookup_text(labels, tags, src)
+    lookups = lookup_text(classify_text(texts), tag_text(texts, departments), src)
     return questions.join(lookups, "question").select("question_id", *LOOKUP_COLUMNS)
