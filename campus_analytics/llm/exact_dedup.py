@@ -10,7 +10,8 @@ count as copies.
 Defined results for odd input:
 
 * a null text counts as empty, and all empty texts are copies of each other;
-* rows that repeat both doc_id and text are one document and count once;
+* rows that repeat both doc_id and text are one document and count once, also
+  when they land in different batches;
 * a null doc_id sorts below all others, so it stays only if no copy has an id;
 * an empty table gives an empty result; further columns are ignored.
 """
@@ -37,6 +38,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
+COPIES_A_PART = 1000  # copies of one text whose full texts are compared in one task
+
 
 def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
@@ -80,7 +83,8 @@ def update_state(spark: SparkSession, landing: str, state: str, files_per_batch:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    groups = reader.parquet(landing).groupBy("digest").agg(
+    # The identifiers seen are state too, so a document that lands again does not count again.
+    groups = reader.parquet(landing).dropDuplicates(["doc_id", "digest"]).groupBy("digest").agg(
         F.max(F.struct("doc_id", "locator")).alias("stays"), F.count(F.lit(1)).alias("group_size"))
 
     def save(batch: DataFrame, batch_id: int) -> None:
@@ -117,12 +121,17 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("digest", digest(F.col("text")))
     hits = judged.where("group_size > 1")
+    # The copies of a text are dealt into parts, and each part gets the kept text.
+    parts = F.ceil(F.col("group_size") / COPIES_A_PART).cast("int")
     copies = texts.join(hits, (texts.doc_id.eqNullSafe(hits.doc_id)) & (texts.digest == hits.digest)).select(
-        hits.doc_id, hits.digest, "keep_id", "text")
+        hits.doc_id, hits.digest, "keep_id", "text", parts.alias("parts"),
+        F.pmod(F.xxhash64(hits.doc_id), parts).cast("int").alias("part"))
     kept = copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).select(
-        F.col("digest").alias("kept_digest"), F.col("text").alias("kept_text"))
+        F.col("digest").alias("kept_digest"), F.col("text").alias("kept_text"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("kept_part"))
     differs = stored(
-        copies.join(kept, (F.col("digest") == F.col("kept_digest")) & (F.col("text") != F.col("kept_text")))
+        copies.join(kept, (F.col("digest") == F.col("kept_digest")) & (F.col("part") == F.col("kept_part"))
+                    & (F.col("text") != F.col("kept_text")))
         .select("doc_id", "digest", "text").distinct(), f"{folder}/differs")
 
     # Texts that only share a digest with the kept one form groups by their own text.
@@ -152,6 +161,9 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each different text, all columns as they were."""
     kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
-    digest = sha256(F.coalesce(docs["text"], F.lit("")))
-    joined = docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(kept["kept_id"]) & (digest == kept["kept_digest"]))
-    return joined.dropDuplicates(["kept_id", "kept_digest"]).select(*[docs[c] for c in docs.columns])
+    # Packed, so that no column of the documents can clash with those of the join.
+    packed = docs.select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["doc_id"].cast("long").alias("id"),
+        sha256(F.coalesce(docs["text"], F.lit(""))).alias("digest"))
+    joined = packed.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")))
+    return joined.dropDuplicates(["id", "digest"]).select("doc.*")

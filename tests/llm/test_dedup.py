@@ -35,7 +35,7 @@ def test_exact_copies(spark, digest):
 
 def test_later_batches_continue_the_state(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
-    for rows in ([(1, "a"), (2, "b")], [(9, "a"), (4, "c")]):
+    for rows in ([(1, "a"), (2, "b")], [(9, "a"), (4, "c")], [(1, "a"), (2, "b"), (2, "b")]):
         exact_dedup.arrivals(_frame(spark, rows)).coalesce(1).write.mode("append").parquet(landing)
         last = exact_dedup.update_state(spark, landing, state)
     sizes = {r.digest: (r.keep_id, r.group_size) for r in last.collect()}
@@ -48,6 +48,17 @@ def test_one_row_per_text_stays(spark):
     left = exact_dedup.without_copies(docs)
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == [2, 4, 5, 6, 7]
+    clashing = docs.selectExpr("*", "monotonically_increasing_id() kept_id", "1 id", "2 doc")
+    assert sorted(r.doc_id for r in exact_dedup.without_copies(clashing).collect()) == [2, 4, 5, 6, 7]
+
+
+def test_many_copies_are_compared_in_parts(spark, monkeypatch):
+    """Texts of equal length share a digest here, so half of the copies differ from the kept text."""
+    monkeypatch.setattr(exact_dedup, "COPIES_A_PART", 7)
+    rows = [(i, "same" if i % 2 else "text") for i in range(100)] + [(None, "same")]
+    got = {(r.doc_id, r.keep_id, r.group_size) for r in exact_dedup.find_copies(
+        _frame(spark, rows), lambda text: F.length(text).cast("string")).collect()}
+    assert got == {(i, 99 if t == "same" else 98, 51 if t == "same" else 50) for i, t in rows}
 
 
 def _brute_force(rows):
