@@ -53,7 +53,7 @@ def placement_odds(clean: DataFrame) -> DataFrame:
         cells = encoder.fit(cells).transform(cells)
     features = VectorAssembler(inputCols=["cgpa", *(f"{f}_is" for f in varied)], outputCol="features").transform(cells)
     model = LogisticRegression(labelCol="placed", weightCol="n", regParam=1 / total, standardization=False,
-                               maxIter=1000, tol=1e-14).fit(features.select("features", "placed", "n"))
+                               maxIter=200, tol=1e-12).fit(features.select("features", "placed", "n"))
 
     slope, *terms = model.coefficients.toArray().tolist()
     found = [("cgpa", None, int(total), math.exp(slope))]
