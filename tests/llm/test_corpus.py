@@ -244,3 +244,14 @@ def test_pseudonymous_documents(spark, medium_dir):
     assert got[0].text == got[1].text != "ssn 123-45-6789" and (got[2].text, got[3].text) == ("", None)
     with pytest.raises(ValueError, match="secret key"):
         pseudonyms.pseudonymous_documents(spark, medium_dir)
+
+
+def test_sample_of_a_common_language(spark):
+    """The documents with the smallest hashes, also where most hashes are left out before ranking."""
+    texts = spark.range(5000).selectExpr("repeat(char(97 + id % 26), 3) || id text", "if(id % 1000 = 0, 'is', 'en') lang")
+    texts = texts.union(texts.where("lang = 'en'"))
+    hashes = texts.where("lang = 'en'").distinct().selectExpr("text", "xxhash64(text, lang) hash").orderBy("hash").limit(50)
+    smallest = [r.text for r in hashes.collect()]
+    alone = spark.createDataFrame([(t, "en") for t in smallest], "text string, lang string").union(texts.where("lang = 'is'"))
+    names, table = language.fit_text_model(texts, sample=50)
+    assert names == ["en", "is"] and (table == language.fit_text_model(alone, sample=50)[1]).all()
