@@ -56,7 +56,7 @@ def fit_text_model(texts: DataFrame, sample: int = SAMPLE) -> tuple[list[str], n
     ``texts`` has text and lang; of each language a fixed sample of its different
     rows is used, those with the smallest hashes. Only hashes are ranked, and
     triples are counted in tasks, so no text reaches the driver. Before a common
-    language is ranked, its number of rows tells below which hash about
+    language is ranked, its number of texts tells below which hash about
     twice the sample lies, and only those hashes go on.
     """
     known = texts.where("text is not null and lang is not null").select(
@@ -64,7 +64,8 @@ def fit_text_model(texts: DataFrame, sample: int = SAMPLE) -> tuple[list[str], n
     hashes = stored(known.select("lang", "hash").distinct(), f"{run_folder(texts.sparkSession, 'language')}/hashes")
     sizes = hashes.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     place = F.col("hash") / 2.0 ** 64 + 0.5  # between 0 and 1, in the order of the hashes
-    low = hashes.join(sizes, "lang").where(place * F.col("n") <= 2 * sample + 100)
+    # A row per language is far smaller than the model, which has a column of 512 KB for each.
+    low = hashes.join(F.broadcast(sizes), "lang").where(place * F.col("n") <= 2 * sample + 100)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     chosen = low.withColumn("rank", rank).where(F.col("rank") <= sample)
     rows = known.join(F.broadcast(chosen.select("hash")), "hash", "left_semi").dropDuplicates(["hash"])
