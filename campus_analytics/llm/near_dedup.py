@@ -10,13 +10,13 @@ their sets have a Jaccard similarity of 0.75 or more.
    next neighbours. Pairs that look alike by an estimate of their similarity
    from the registers, corrected for chance collisions, are confirmed on full
    sets. This joins most copies into components.
-4. A second pass compares all documents of each band that still holds several
-   components, however many they are. Documents that lead to each other through
-   estimates form a family, and within a family all full sets are compared. So
-   a link is found also between texts that share a long template with many others.
-5. Large bands and families are cut into parts, and every two parts meet in a
-   block of bounded size, so they spread over many tasks. Comparisons grow with
-   the square of a family, but only its links between components become rows.
+4. Documents that look like one of another component in the same band are still
+   unsettled. They are joined on their rarest shingles: two similar sets always
+   have a common shingle among those few, while the text of a template that
+   thousands share is never joined on. Only pairs between components that can
+   still be similar, given what is left of both sets, are confirmed on full sets.
+   So a link is found also between texts that share a long template with many
+   others, and no text is copied to meet all of them.
 
 Defined results for odd input: a text without words (null, empty, blank) has no
 shingles and is linked with nothing; a text of fewer than five words is one
@@ -26,7 +26,7 @@ and kept; an empty table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -44,10 +44,7 @@ SIMILARITY = 75  # percent
 BUCKETS = 128
 MANTISSA = 10
 BAND = 4                   # registers per band
-BAND_PART = 4000           # documents of a band that go together into a block
-FAMILY_PART = 500          # the same for families, whose blocks hold full texts
-DENSE = 32                 # documents of a block that share a shingle, from which a matrix product counts it
-COLUMNS = 4096             # shingles in one matrix product
+BAND_PART = 4000           # documents of a band that are compared; of larger bands all are unsettled
 LEAST_ESTIMATE = 0.6       # four standard errors below the similarity asked for
 BROADCAST_IDS = 1_000_000  # ids sent to all tasks (8 MB); more are joined by a shuffle
 CHANCE = 2.0 ** -MANTISSA / 3  # that registers of different sets agree
@@ -159,54 +156,12 @@ def _neighbours(bands: DataFrame) -> DataFrame:
     return ordered.select("band", "doc_id").mapInPandas(paired, "a long, b long").distinct()
 
 
-def _blocks(rows: DataFrame, group: str, part_size: int) -> DataFrame:
-    """Rows of groups with several components, with a column ``block``.
-
-    Any two rows of a group share a block, and a block holds about two parts at most.
-    """
-    groups = rows.groupBy(group).agg(
-        F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("parts"),
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: (x != F.col("part")) | (F.col("parts") == 1))
-    return (rows.join(groups.select(group, "parts"), group).withColumn("part", part)
-            .withColumn("other", F.explode(others))
-            .withColumn("block", F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other")))
-            .drop(group, "parts", "part", "other"))
-
-
-def _by_block(blocks: DataFrame, compared: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]) -> DataFrame:
-    """Different pairs (a, b) that ``compared`` finds in whole blocks, given their rows and where each block starts."""
-
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: list[pd.DataFrame] = []
-        for batch in batches:
-            block = batch["block"].to_numpy()
-            if waiting and block[0] != waiting[0]["block"].iloc[0]:
-                yield pd.concat(waiting, ignore_index=True)
-                waiting = []
-            cut = int(np.searchsorted(block, block[-1]))
-            if cut:
-                yield pd.concat([*waiting, batch.iloc[:cut]], ignore_index=True)
-                waiting = []
-            waiting.append(batch.iloc[cut:])
-        if waiting:
-            yield pd.concat(waiting, ignore_index=True)
-
-    def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole(batch for batch in batches if len(batch)):
-            block = rows["block"].to_numpy()
-            yield compared(rows, np.flatnonzero(np.r_[True, block[1:] != block[:-1]]))
-
-    return blocks.repartition("block").sortWithinPartitions("block").mapInPandas(paired, "a long, b long").distinct()
-
-
-def _relatives(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-    """Pairs that connect all documents of a block that estimates lead between, if they have several components."""
+def _alike(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """Documents that estimates lead to from another component of their band; bands begin at ``starts``."""
     sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint16).reshape(-1, BUCKETS)
     doc, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
     next_alike = np.r_[estimate(sketches[:-1], sketches[1:]) >= LEAST_ESTIMATE, True]
-    first, second = [], []
+    found = [np.empty(0, np.int64)]
     for start, end in zip(starts, np.r_[starts[1:], len(rows)], strict=True):
         if next_alike[start:end - 1].all():
             groups = [np.arange(start, end)]
@@ -223,52 +178,88 @@ def _relatives(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
                     group.extend(left[alike])
                     left = left[~alike]
                 groups.append(np.array(group))
-        for group in groups:
-            if (component[group] != component[group[0]]).any():
-                first.append(np.full(len(group) - 1, doc[group[0]]))
-                second.append(doc[group[1:]])
-    none = [np.empty(0, np.int64)]
-    return pd.DataFrame({"a": np.concatenate(first or none), "b": np.concatenate(second or none)})
-
-
-def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each two sets share: a square matrix, right above its diagonal."""
-    n = len(sets)
-    values, owner = np.concatenate(sets), np.repeat(np.arange(n), [len(s) for s in sets])
-    order = np.argsort(values, kind="stable")
-    values, owner = values[order], owner[order]
-    column = np.cumsum(np.r_[False, values[1:] != values[:-1]])
-    holders = np.bincount(column)[column]
-    rare = holders < DENSE
-    few, few_owner, shared = column[rare], owner[rare], np.zeros(n * n)
-    for step in range(1, min(DENSE, len(few))):
-        same = few[step:] == few[:-step]
-        if not same.any():
-            break
-        shared += np.bincount(few_owner[:-step][same] * n + few_owner[step:][same], minlength=n * n)
-    shared = shared.reshape(n, n)
-    many, many_owner = np.unique(column[~rare], return_inverse=True)[1], owner[~rare]
-    for start in range(0, int(many.max(initial=-1)) + 1, COLUMNS):
-        here = (many >= start) & (many < start + COLUMNS)
-        held = np.zeros((n, COLUMNS), np.float32)
-        held[many_owner[here], many[here] - start] = 1
-        shared += held @ held.T
-    return shared
-
-
-def _links(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-    """A pair of similar documents for each two components of a block that have one."""
-    found = [np.empty((2, 0), np.int64)]
-    for start, end in zip(starts, np.r_[starts[1:], len(rows)], strict=True):
-        doc, component = (rows[c].to_numpy()[start:end] for c in ("doc_id", "component"))
-        sets = [shingles(text) for text in rows["text"].iloc[start:end]]
-        size, shared = np.array([len(s) for s in sets]), shared_shingles(sets)
-        similar = 100 * shared >= SIMILARITY * (size[:, None] + size - shared)
-        a, b = np.nonzero(np.triu(similar & (component[:, None] != component), 1))
-        ends = np.sort(np.stack([component[a], component[b]]), axis=0)
-        one = np.unique(ends, axis=1, return_index=True)[1]
-        found.append(np.stack([doc[a[one]], doc[b[one]]]))
-    return pd.DataFrame(dict(zip("ab", np.concatenate(found, axis=1), strict=True)))
+        found.extend(doc[group] for group in groups if (component[group] != component[group[0]]).any())
+    return pd.DataFrame({"doc_id": np.unique(np.concatenate(found))})
+
+
+def _unsettled(classes: DataFrame, path: str) -> DataFrame:
+    """Ids of documents that look like one of another component in the same band."""
+
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[pd.DataFrame] = []
+        for batch in batches:
+            band = batch["band"].to_numpy()
+            if waiting and band[0] != waiting[0]["band"].iloc[0]:
+                yield pd.concat(waiting, ignore_index=True)
+                waiting = []
+            cut = int(np.searchsorted(band, band[-1]))
+            if cut:
+                yield pd.concat([*waiting, batch.iloc[:cut]], ignore_index=True)
+                waiting = []
+            waiting.append(batch.iloc[cut:])
+        if waiting:
+            yield pd.concat(waiting, ignore_index=True)
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole(batch for batch in batches if len(batch)):
+            band = rows["band"].to_numpy()
+            yield _alike(rows, np.flatnonzero(np.r_[True, band[1:] != band[:-1]]))
+
+    bands = _bands(classes).drop("follows")
+    mixed = bands.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = stored(bands.join(mixed.where("low < high").select("band", "n"), "band"), path)
+    small = mixed.where(F.col("n") <= BAND_PART).drop("n").join(classes.select("doc_id", "sketch"), "doc_id")
+    small = small.repartition("band").sortWithinPartitions("band").mapInPandas(compared, "doc_id long")
+    return small.union(mixed.where(F.col("n") > BAND_PART).select("doc_id")).distinct()
+
+
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """Replace the column ``text`` of (doc_id, component, text) by ``shingles``, an array of hashes."""
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start:start + 500]
+                yield part[["doc_id", "component"]].assign(shingles=[shingles(t).view(np.int64) for t in part["text"]])
+
+    return texts.select("doc_id", "component", "text").mapInPandas(
+        hashed, "doc_id long, component long, shingles array<long>")
+
+
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """Rows (shingle, doc_id, component, size, rest): the shingles by which similar sets find each other.
+
+    Shingles of one document only are left out, and the others of a set are put in order, those of
+    the fewest documents first. ``rest`` is how many are left from a shingle on. The first one that two
+    similar sets have in common has all other common ones behind it, so ``rest`` is at least
+    ``SIMILARITY`` percent of the size there, and later shingles are not needed.
+    """
+    each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    holders = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    ordered = each.join(holders, "shingle").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ordered"))
+    sized = sets.select("doc_id", "component", F.size("shingles").alias("size"))
+    return (ordered.join(sized, "doc_id")
+            .select("doc_id", "component", "size", F.size("ordered").alias("n"), F.posexplode("ordered.shingle").alias("at", "shingle"))
+            .withColumn("rest", F.col("n") - F.col("at")).where(100 * F.col("rest") >= SIMILARITY * F.col("size"))
+            .select("shingle", "doc_id", "component", "size", "rest"))
+
+
+def _possible_links(rare: DataFrame) -> DataFrame:
+    """Different pairs (a, b) of different components, b not the larger set, that can still be similar."""
+
+    def side(end: str) -> DataFrame:
+        return rare.select("shingle", F.col("doc_id").alias(end), *[
+            F.col(c).alias(f"{c}_{end}") for c in ("component", "size", "rest")])
+
+    # The smaller set has to share more of itself, so fewer of its shingles are needed.
+    smaller = side("b").where((100 + SIMILARITY) * F.col("rest_b") >= 2 * SIMILARITY * F.col("size_b"))
+    return side("a").join(smaller, "shingle").where(
+        (F.col("component_a") != F.col("component_b"))
+        & (F.struct("size_b", "b") < F.struct("size_a", "a"))
+        & ((100 + SIMILARITY) * F.least("rest_a", "rest_b") >= SIMILARITY * (F.col("size_a") + F.col("size_b")))
+    ).select("a", "b").distinct()
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -325,12 +316,13 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     components = connected_components(near, f"{folder}/near-components")
 
     labelled = classes.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    in_bands = _blocks(_bands(labelled).drop("follows"), "band", BAND_PART)
-    relatives = _by_block(in_bands.join(classes.select("doc_id", "sketch"), "doc_id"), _relatives)
-    families = connected_components(relatives, f"{folder}/families").withColumnRenamed("component", "family")
-    members = stored(_blocks(families.join(labelled.select("doc_id", "component"), "doc_id"), "family", FAMILY_PART),
-                     f"{folder}/members")
-    far = stored(_by_block(members.join(texts, "doc_id"), _links), f"{folder}/far-links")
+    unsettled = labelled.select("doc_id", "component").join(_unsettled(labelled, f"{folder}/bands"), "doc_id")
+    sets = stored(shingle_sets(texts.join(unsettled, "doc_id")), f"{folder}/sets")
+    possible = stored(_possible_links(stored(rare_shingles(sets), f"{folder}/rare")), f"{folder}/possible")
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    far = stored(_with_both(possible, sets, "shingles").where(
+        (100 + SIMILARITY) * shared >= SIMILARITY * (F.size("shingles_a") + F.size("shingles_b"))).select("a", "b"),
+        f"{folder}/far-links")
     components = connected_components(near.union(far), f"{folder}/components")
 
     of_class = classes.join(components, "doc_id", "left").select(

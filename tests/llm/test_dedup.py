@@ -91,10 +91,10 @@ def test_near_copies(spark):
     assert {r.doc_id for r in left.collect()} == {r[0] for r in got if r[3]}
 
 
-def test_near_copies_among_texts_of_one_template(spark, monkeypatch):
+@pytest.mark.parametrize("compared", [100, 4000])
+def test_near_copies_among_texts_of_one_template(spark, monkeypatch, compared):
     """All made-up letters have a similarity of 0.73, but every twentieth and the next one have 0.775."""
-    monkeypatch.setattr(near_dedup, "BAND_PART", 100)
-    monkeypatch.setattr(near_dedup, "FAMILY_PART", 150)
+    monkeypatch.setattr(near_dedup, "BAND_PART", compared)
     template = " ".join(f"t{k}" for k in range(304))
     rows = []
     for i in range(800):
@@ -105,11 +105,9 @@ def test_near_copies_among_texts_of_one_template(spark, monkeypatch):
     for one, other in zip(ids[::20], ids[1::20], strict=True):
         expected[one] = expected[other] = min(one, other)
     sets = [near_dedup.shingles(text) for _, text in rows]
-    shared = near_dedup.shared_shingles(sets[:60])
     for i in range(60):
         for j in range(i + 1, 60):
             both = len(set(sets[i].tolist()) & set(sets[j].tolist()))
-            assert shared[i, j] == both
             assert (both >= 0.75 * (len(sets[i]) + len(sets[j]) - both)) == (expected[ids[i]] == expected[ids[j]])
     got = {r.doc_id: r.component_id for r in near_dedup.find_near_copies(_frame(spark, rows)).collect()}
     assert got == expected
