@@ -99,3 +99,22 @@ def test_answers_stream_once_per_question(spark, small_dir):
     assert got.select("question_id").distinct().count() == qs.count()
     assert sorted(tuple(r) for r in got.collect()) == sorted(
         tuple(r) for r in jobs.answer_questions(spark, small_dir).collect())
+
+
+def test_many_small_files_fit_in_one_batch(spark, tmp_path):
+    """Made-up rows in 30 files: a limit by size takes them together, a tiny one takes them one by one."""
+    for ds, columns in refresh.DATASET_COLUMNS.items():
+        rows = spark.range(30 if ds == "exam" else 1).select(
+            *[F.lit("50").alias(c) for c in columns], F.concat(F.lit("f"), "id").alias("source_file"),
+            F.current_timestamp().alias("loaded_at"))
+        rows.write.partitionBy("source_file").parquet(f"{tmp_path}/landing/{ds}")
+    landing = {ds: f"{tmp_path}/landing/{ds}" for ds in refresh.DATASET_COLUMNS}
+
+    def batches(name, size):
+        refresh.start_refresh(spark, landing, f"{tmp_path}/{name}", f"{tmp_path}/{name}-progress",
+                              max_bytes_per_trigger=size).awaitTermination()
+        return len(list((tmp_path / name / "clean" / "exam").glob("batch=*")))
+
+    assert batches("together", 2**20) == 1
+    one_file = max(f.stat().st_size for f in (tmp_path / "landing" / "exam").rglob("*.parquet"))
+    assert batches("apart", 12 * one_file) == 3
