@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from campus_analytics.functions import expressions as X
 from campus_analytics.plans import jobs
 
 METRIC_JOBS = (
@@ -62,3 +63,18 @@ def test_no_nested_loop_or_cartesian_joins(spark, small_dir):
     for df in frames:
         plan = plan_of(df)
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_null_markers_are_looked_up_in_a_set(spark, small_dir):
+    # Comparing every cell with one marker after another costs more than the rest of the cleaning.
+    for clean in (jobs.clean_exam_table, jobs.clean_placement_table, jobs.clean_review_table):
+        plan = plan_of(clean(spark, small_dir))
+        assert "INSET" in plan and "array_contains" not in plan
+
+
+def test_null_markers_are_compared_exactly(spark):
+    texts = [None, "", " ", "NA", "na", "NA ", "N/A", "#N/A N/A", "1.#IND", "it's", "a\\b", "NAN", *X.NULL_TOKENS]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(X.null_tokens("t"), X.in_list("t", ("it's", "a\\b", "na"))).collect()
+    assert [tuple(r) for r in got] == [
+        (None if t in X.NULL_TOKENS else t, None if t is None else t in ("it's", "a\\b", "na")) for t in texts]
