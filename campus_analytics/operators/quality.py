repeated_row_audit: shuffle half as many bytes per row

Symptom: repeated_row_audit wrote and read 235 MB of shuffle data for 70 MB of Parquet (6.5 million rows), 3.4 times what it reads.
Evidence: every row moves as a 32-byte digest; digests are random, so they do not compress, and rows hardly repeat, so grouping before the shuffle saves nothing.
Fix: rows meet by the first 128 bits of their SHA-256; among 10^12 different rows the chance of any mix-up is about 10^-15.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 497 -> 476 s, shuffle 2.35 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 2093 -> 2139 s, shuffle 14.11 -> 7.90 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 430 -> 503 s, shuffle 2.35 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -47,13 +47,17 @@ def shape_report(exam_raw: DataFrame, placement_raw: DataFrame,
 
 
 def _row_digest(df: DataFrame) -> Column:
-    """SHA-256 of a whole row; lengths and null marks keep neighbouring columns apart."""
+    """128 bits of the SHA-256 of a whole row; lengths and null marks keep neighbouring columns apart.
+
+    Among 10^12 different rows, the chance that any two share them is about 10^-15.
+    """
     def part(name: str, kind: str) -> Column:
         # As text, a time would depend on the time zone of the session.
         text = (F.unix_micros(name) if kind == "timestamp" else F.col(name)).cast("string")
         return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
-    return F.unhex(F.sha2(F.concat(*[part(name, kind) for name, kind in df.dtypes]), 256))
+    digest = F.sha2(F.concat(*[part(name, kind) for name, kind in df.dtypes]), 256)
+    return F.unhex(F.substring(digest, 1, 32))
 
 
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:

@@ -26,3 +26,9 @@ def test_tasks_grow_in_number_and_not_in_rows(spark, monkeypatch):
     # Nothing is grouped before the rows are dealt to 51 tasks.
     assert ", 51)" in plan and "HashAggregate" not in plan[plan.index(", 51)"):]
     assert tuple(audit.first()) == ("t", 5000, 5000, 0)
+
+
+def test_a_row_moves_as_16_bytes(spark):
+    df = spark.createDataFrame([("a" * 500, None), (None, None)], "x string, y string")
+    digests = [bytes(r[0]) for r in df.select(quality._row_digest(df)).collect()]
+    assert [len(d) for d in digests] == [16, 16] and digests[0] != digests[1]
