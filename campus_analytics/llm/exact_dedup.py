op9_exact_dedup: filter texts without a copy before the shuffle

Symptom: on 0.51 GB of documents, op9_exact_dedup wrote 775 MB of shuffle data and read 1,357 MB.
Evidence: 582 MB of it was the text of all 256,410 documents, shuffled to compare the roughly 13 % that have copies, and read twice because two branches joined them.
Fix: Spark's runtime join filter, bounded at 8 MB, is turned on for that join, so most texts without a copy are dropped at the scan; the joined copies are stored once for both branches and removed after the comparison.
Effect: at 0.6 GB of input CPU 335 -> 353 s, shuffle 0.99 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.54 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 776 -> 703 s, shuffle 9.89 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 13.58 -> 15.36 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 345 -> 382 s, shuffle 0.37 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.53 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campus_analytics.llm.tables import documents, run_folder, stored
+from campus_analytics.sources.tables import remove_folder
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -38,6 +39,16 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
+# Lets Spark drop most texts without a copy where they are read, by a Bloom filter of the
+# copies. By default it does so only for large scans that meet a small table.
+FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+FILTER_SETTINGS = {
+    f"{FILTER}.enabled": "true",
+    f"{FILTER}.applicationSideScanSizeThreshold": "0",
+    f"{FILTER}.creationSideThreshold": "1000t",
+}
+FILTER_BITS = 10  # for each copy, so that one in a hundred other texts gets through
+
 COPIES_A_PART = 1000  # copies of one text whose full texts are compared in one task
 
 
@@ -104,6 +115,29 @@ def update_state(spark: SparkSession, landing: str, state: str, files_per_batch:
                     F.col("last.group_size").alias("group_size")))
 
 
+def copies_with_texts(docs: DataFrame, hits: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+    """``hits``, the judged documents that have copies, with their texts and the part they are compared in."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("digest", digest(F.col("text")))
+    # The copies of a text are dealt into parts, and each part gets the kept text.
+    parts = F.ceil(F.col("group_size") / COPIES_A_PART).cast("int")
+    # As one key, so that one filter holds both columns; null identifiers are equal within it.
+    same = F.struct(texts.doc_id, texts.digest) == F.struct(hits.doc_id, hits.digest)
+    return texts.join(hits, same).select(
+        hits.doc_id, hits.digest, "keep_id", "text", parts.alias("parts"),
+        F.pmod(F.xxhash64(hits.doc_id), parts).cast("int").alias("part"))
+
+
+def filter_settings(n_copies: int) -> dict[str, str]:
+    """Settings for a join with ``n_copies`` rows.
+
+    Spark bounds the filter at 8 MB. With far more than ten million copies, more
+    texts without a copy get through to the join, which leaves them out.
+    """
+    return FILTER_SETTINGS | {f"{FILTER}.expectedNumItems": str(n_copies + 1),
+                              f"{FILTER}.numBits": str(FILTER_BITS * (n_copies + 1))}
+
+
 def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
                 files_per_batch: int | None = None) -> DataFrame:
     """One row per document: doc_id, digest, keep_id, locator, group_size, kept.
@@ -118,14 +152,9 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
     judged = stored(seen.drop("locator").join(groups, "digest"), f"{folder}/judged")
 
     # Full texts are compared only where a digest was met again.
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("digest", digest(F.col("text")))
     hits = judged.where("group_size > 1")
-    # The copies of a text are dealt into parts, and each part gets the kept text.
-    parts = F.ceil(F.col("group_size") / COPIES_A_PART).cast("int")
-    copies = texts.join(hits, (texts.doc_id.eqNullSafe(hits.doc_id)) & (texts.digest == hits.digest)).select(
-        hits.doc_id, hits.digest, "keep_id", "text", parts.alias("parts"),
-        F.pmod(F.xxhash64(hits.doc_id), parts).cast("int").alias("part"))
+    with _settings(spark, filter_settings(hits.count())):
+        copies = stored(copies_with_texts(docs, hits, digest), f"{folder}/copies")
     kept = copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).select(
         F.col("digest").alias("kept_digest"), F.col("text").alias("kept_text"),
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("kept_part"))
@@ -133,6 +162,7 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
         copies.join(kept, (F.col("digest") == F.col("kept_digest")) & (F.col("part") == F.col("kept_part"))
                     & (F.col("text") != F.col("kept_text")))
         .select("doc_id", "digest", "text").distinct(), f"{folder}/differs")
+    remove_folder(spark, f"{folder}/copies")
 
     # Texts that only share a digest with the kept one form groups by their own text.
     apart = differs.groupBy("digest", "text").agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from campus_analytics.llm import exact_dedup, near_dedup
 from campus_analytics.llm.components import connected_components
+from campus_analytics.llm.tables import stored
 
 DOCS = "doc_id long, text string, kept string, digest string"
 
@@ -61,6 +62,21 @@ def test_many_copies_are_compared_in_parts(spark, monkeypatch):
     assert got == {(i, 99 if t == "same" else 98, 51 if t == "same" else 50) for i, t in rows}
 
 
+def test_texts_without_a_copy_are_dropped_before_the_shuffle(spark, tmp_path):
+    rows = [(i, f"text {i}") for i in range(500)] + [(None, "text 7"), (None, None), (900, ""), (900, "")]
+    docs = stored(_frame(spark, rows), str(tmp_path / "docs"))
+    judged = stored(exact_dedup.arrivals(docs).selectExpr(
+        "doc_id", "digest", "doc_id keep_id", "count(*) over (partition by digest) group_size"), str(tmp_path / "judged"))
+    hits = judged.where("group_size > 1")
+    settings = exact_dedup.filter_settings(hits.count()) | {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with exact_dedup._settings(spark, settings):
+        copies = exact_dedup.copies_with_texts(docs, hits)
+        plan = copies._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.doc_id or 0, r.text) for r in copies.collect())
+    assert "might_contain" in plan[plan.index("Exchange hashpartitioning"):plan.index("FileScan")]
+    assert got == [(0, ""), (0, "text 7"), (7, "text 7"), (900, ""), (900, "")]
+
+
 def _brute_force(rows):
     sets = {}
     for i, text in rows:
